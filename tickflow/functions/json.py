@@ -48,7 +48,7 @@ def is_single_value(wrapped: Column) -> Column:
 def json_value(text: Column) -> Column:
     """Text -> VARIANT of its single JSON value; NULL unless strictly valid JSON."""
     wrapped = parse_wrapped(text)
-    return F.when(is_single_value(wrapped), F.variant_get(wrapped, "$[0]"))
+    return F.when(is_single_value(wrapped), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:

@@ -150,15 +150,19 @@ def normalize_klines(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 
 def enrich_klines(parsed: DataFrame, supply: Column | float = DEFAULT_SUPPLY,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), event_ts: bool = False) -> DataFrame:
     """Wire columns -> the complete 33-column enriched row, one out per row in.
 
     A single projection: no shuffle and no Python, so it stays inside one
-    generated stage and applies to streams as well as tables.
+    generated stage and applies to streams as well as tables.  With
+    ``event_ts`` an ``event_ts`` timestamp column (event time, whole seconds)
+    is added for time bucketing.
     """
     wire = {name: F.col(name) for name in WIRE_COLUMNS}
+    extra = [ms_to_second(wire["evt_ms"]).alias("event_ts")] if event_ts else []
+    keep = (*keep, "event_ts") if event_ts else keep
     flat = parsed.select(
-        *keep, *flat_columns(wire),
+        *keep[:len(keep) - len(extra)], *extra, *flat_columns(wire),
         to_double(F.col("k_high")).alias("_h"),
         to_double(F.col("k_low")).alias("_l"),
         to_double(F.col("k_volume")).alias("_v"),
@@ -171,6 +175,6 @@ def enrich_klines(parsed: DataFrame, supply: Column | float = DEFAULT_SUPPLY,
 
 
 def enrich_payloads(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
-                    supply: Column | float = DEFAULT_SUPPLY) -> DataFrame:
+                    supply: Column | float = DEFAULT_SUPPLY, event_ts: bool = False) -> DataFrame:
     """Decoded payload text -> the 33-column enriched row (parse + enrich)."""
-    return enrich_klines(parse_klines(df, text_col, keep), supply, keep)
+    return enrich_klines(parse_klines(df, text_col, keep), supply, keep, event_ts)

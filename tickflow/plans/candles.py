@@ -1,10 +1,10 @@
-"""Jobs over kline updates: parsing, flattening and enrichment."""
+"""Jobs over kline updates: parsing, enrichment and candle reductions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import klines
+from ..operators import candles, klines
 from . import common
 
 
@@ -21,3 +21,19 @@ def kline_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kline_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The complete 33-column enriched row per distinct ``kline_raw`` record."""
     return common.enriched_klines(spark, tables_dir)
+
+
+def closed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One final state per candle (symbol, interval, start) from its updates."""
+    parsed = common.parsed_klines(spark, tables_dir, ["value"])
+    return candles.final_candles(parsed)
+
+
+def symbol_daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low, close and volume per symbol and interval from final candles."""
+    return candles.daily_ohlc(closed_candles(spark, tables_dir))
+
+
+def candle_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and interval: candle slots with no update between first and last."""
+    return candles.candle_gaps(closed_candles(spark, tables_dir))

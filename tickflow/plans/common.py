@@ -32,7 +32,7 @@ def parsed_klines(spark: SparkSession, tables_dir: str, extra: list[str] = (), d
 
 
 def enriched_klines(spark: SparkSession, tables_dir: str, dedup: bool = True,
-                    supply: float = klines.DEFAULT_SUPPLY) -> DataFrame:
+                    supply: float = klines.DEFAULT_SUPPLY, event_ts: bool = False) -> DataFrame:
     """The 33-column enriched row of every ``kline_raw`` record, keyed by partition and offset.
 
     ``dedup=False`` skips collapsing landed copies; aggregates that are
@@ -40,4 +40,4 @@ def enriched_klines(spark: SparkSession, tables_dir: str, dedup: bool = True,
     a shuffle of the raw payloads.
     """
     keep = ("partition", "offset")
-    return klines.enrich_payloads(raw_text(spark, tables_dir, [], dedup), "text", keep, supply)
+    return klines.enrich_payloads(raw_text(spark, tables_dir, [], dedup), "text", keep, supply, event_ts)
