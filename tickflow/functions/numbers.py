@@ -23,7 +23,7 @@ def r2(col: Column) -> Column:
     2.675 -> 2.67, 0.125 -> 0.12 and 0.008997 -> 0.01.  ``bround`` would round
     the shortest decimal text instead and differs on values like 2.675.
     """
-    text = F.regexp_replace(F.format_number(col, "0.00"), ",", "")
+    text = F.regexp_replace(F.call_function("format_number", col, F.lit("0.00")), ",", "")
     return F.when(col.isNull() | F.isnan(col), col).otherwise(text.try_cast("double"))
 
 
