@@ -143,3 +143,28 @@ def is_object(v: Column, path: str = "$") -> Column:
 
 def is_array(v: Column, path: str = "$") -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")).startswith("ARRAY"), F.lit(False))
+
+
+def is_number_type(t: Column) -> Column:
+    """Whether a :func:`vtype` name is a number type."""
+    return _is_number(t)
+
+
+def typed_value(e: Column, t: Column, literal: Column, kind: str) -> Column:
+    """A scalar VARIANT ``e`` of type name ``t`` read as ``kind``.
+
+    kind ``long``: a JSON integer (its number ``literal``, when found, has no
+    fraction or exponent) or integer text; ``bool``: JSON true/false only;
+    ``text``: a JSON string as given, or the literal text of a JSON number.
+    Other values give NULL.
+    """
+    as_text = F.try_variant_get(e, "$", "string")
+    if kind == "long":
+        plain = F.coalesce(literal, F.lit("")).rlike(r"^(-?[0-9]+)?$")
+        return (F.when(_is_integer(t) & plain, F.try_variant_get(e, "$", "bigint"))
+                .when((t == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint")))
+    if kind == "bool":
+        return F.when(t == "BOOLEAN", F.try_variant_get(e, "$", "boolean"))
+    same = F.coalesce(literal.try_cast("double") == F.try_variant_get(e, "$", "double"), F.lit(False))
+    number = F.when(same, literal).otherwise(as_text)
+    return F.when(t == "STRING", as_text).when(_is_number(t), number)

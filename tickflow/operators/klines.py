@@ -63,15 +63,6 @@ METRIC_COLUMNS = [
 ENRICHED_COLUMNS = FLAT_COLUMNS + METRIC_COLUMNS
 
 
-def _wire_value(v: Column, raw: Column, path: str, kind: str, key: str) -> Column:
-    root = "$[0]" + path[1:]
-    if kind == "long":
-        return J.get_long(v, root, raw, key)
-    if kind == "bool":
-        return J.get_bool(v, root)
-    return J.get_text(v, root, raw, key)
-
-
 def parse_klines(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Extract the 20 wire fields of each payload into typed, case-safe columns.
 
@@ -79,16 +70,30 @@ def parse_klines(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     unparsable payload, or one that is not strictly one JSON value, gives
     NULL in every wire column; absent keys, JSON null and wrong types give
     NULL in their column.  ``keep`` lists input columns carried along.
+
+    The work is staged so that every sub-expression (the parse, each field's
+    value and type, each number literal) is computed once as its own column,
+    which keeps the generated code small.
     """
     raw = F.col(text_col)
-    parsed = df.select(*keep, raw.alias("_raw"), J.parse_wrapped(raw).alias("_v"))
-    v = F.when(J.is_single_value(F.col("_v")), F.col("_v"))
-    parsed = parsed.select(*keep, "_raw", v.alias("_v"))
-    return parsed.select(
+    wrapped = df.select(*keep, raw.alias("_raw"), J.parse_wrapped(raw).alias("_w"))
+    single = wrapped.select(*keep, "_raw", F.when(J.is_single_value(F.col("_w")), F.col("_w")).alias("_v"))
+    n = len(WIRE_FIELDS)
+    elements = single.select(
+        *keep, "_raw",
+        *[F.try_variant_get(F.col("_v"), "$[0]" + path[1:], "variant").alias(f"_e{i}")
+          for i, (_, path, _, _) in enumerate(WIRE_FIELDS)])
+    typed = elements.select(
+        *keep, "_raw", *[f"_e{i}" for i in range(n)],
+        *[F.schema_of_variant(F.col(f"_e{i}")).alias(f"_t{i}") for i in range(n)])
+    literals = typed.select(
+        *keep, *[f"_e{i}" for i in range(n)], *[f"_t{i}" for i in range(n)],
+        *[F.when(J.is_number_type(F.col(f"_t{i}")), J.number_literal(F.col("_raw"), key)).alias(f"_n{i}")
+          for i, (_, _, kind, key) in enumerate(WIRE_FIELDS)])
+    return literals.select(
         *keep,
-        *[_wire_value(F.col("_v"), F.col("_raw"), path, kind, key).alias(name)
-          for name, path, kind, key in WIRE_FIELDS],
-    )
+        *[J.typed_value(F.col(f"_e{i}"), F.col(f"_t{i}"), F.col(f"_n{i}"), kind).alias(name)
+          for i, (name, _, kind, _) in enumerate(WIRE_FIELDS)])
 
 
 def flat_columns(wire: dict[str, Column]) -> list[Column]:

@@ -108,12 +108,12 @@ def stream_archive_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every message value as text, one headerless CSV directory per micro-batch."""
     out = session.run_dir(spark, "stream_archive_csv")
     source = stream_table(spark, tables_dir, tables.KLINE_MESSAGES)
-    values = E.distinct_stream(source, topics.RECORD_ID).select(archive.bytes_as_text(F.col("value")).alias("value"))
+    values = E.distinct_stream(source, topics.RECORD_ID).select(archive.archived_value(F.col("value")).alias("value"))
     path = os.path.join(out, "archive")
     drain(values.writeStream.foreachBatch(_archive_batches(path))
           .option("checkpointLocation", os.path.join(out, "checkpoint")))
     back = archive.read_csv_batches(spark, path, "value string")
-    return back.select(archive.text_as_bytes(F.col("value")).cast("string").alias("value"))
+    return back.select(archive.restored_value(F.col("value")).alias("value"))
 
 
 def fan_out(path: str, show: bool = True):

@@ -26,6 +26,18 @@ def text_as_bytes(text: Column) -> Column:
     return F.encode(text, BYTE_CHARSET)
 
 
+def archived_value(value: Column) -> Column:
+    """A payload as archived text.  A NULL payload becomes an empty (quoted)
+    field, so its line is kept: a one-column CSV line that is empty would be
+    skipped when read."""
+    return F.coalesce(bytes_as_text(value), F.lit(""))
+
+
+def restored_value(text: Column) -> Column:
+    """Archived text back to the payload text (an empty field reads as NULL)."""
+    return F.when(text != "", text_as_bytes(text).cast("string"))
+
+
 def write_csv_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch as ``<path>/batch_<id>.csv`` (overwriting a replay)."""
     batch.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/batch_{batch_id}.csv")
