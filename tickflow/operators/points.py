@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 POINT_COLUMNS = ["time", "measurement", "tags", "field", "value"]
 
+# Reference SQL (DuckDB dialect): 'kline_close' points in the hour before the latest point time.
+POINTS_LAST_HOUR_SQL = """
+SELECT time, measurement, tags, field, value
+FROM ts_points
+WHERE measurement = 'kline_close'
+  AND time >= (SELECT max(time) FROM ts_points) - INTERVAL 1 HOUR
+  AND time < (SELECT max(time) FROM ts_points)
+"""
+
 
 def to_points(df: DataFrame, measurement: str, time_col: str, tags: list[str], fields: list[str]) -> DataFrame:
     """One point per (row, field) with a non-NULL value; tags with NULL values left out."""

@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 
+# Reference SQL (DuckDB dialect) of the usable-response filter, over table api_responses.
+OK_RESPONSES_SQL = """
+SELECT poll_ts, endpoint, request_key, status_code, body
+FROM api_responses
+WHERE status_code = 200 AND body IS NOT NULL
+  AND regexp_replace(body, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') <> 'null'
+"""
+
 TICKER = "ticker_24h"
 PRODUCTS = "product_list"
 COINS = "coin_list"
@@ -148,5 +156,5 @@ def _map(v: Column, path: str, value_type: str) -> Column:
 
 def ok_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a body that is neither missing nor JSON null."""
-    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(F.col("body"), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
     return responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull() & (trimmed != "null"))
