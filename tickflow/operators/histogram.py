@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import land
+
 # Auto-width ladder in seconds: 1s 5s 10s 30s 1m 5m 10m 30m 1h 3h 12h 1d 7d 30d 365d.
 AUTO_WIDTHS = [1, 5, 10, 30, 60, 300, 600, 1800, 3600, 10800, 43200, 86400, 604800, 2592000, 31536000]
 # Most buckets an auto width may produce over the data's span.
@@ -175,8 +177,8 @@ def histogram(spark: SparkSession, rows: DataFrame, metrics: list[Metric], width
     """Bucket rows by time and aggregate ``metrics`` per bucket (and group).
 
     Mergeable metrics go through the per-second reduction; that small table
-    is checkpointed so the width choice, the spine bounds and the buckets
-    read it without recomputing the input.  Median metrics aggregate the
+    is landed once in the shared folder so the width choice, the spine
+    bounds and the buckets read it without recomputing the input.  Median metrics aggregate the
     rows per bucket directly and need a fixed width.
     """
     names = [m.name for m in metrics]
@@ -184,7 +186,7 @@ def histogram(spark: SparkSession, rows: DataFrame, metrics: list[Metric], width
     if all(m.mergeable for m in metrics):
         reduced = reduce_per_second(prepared, by, metrics)
         if checkpoint and (width == "auto" or include_empty):
-            reduced = reduced.checkpoint(eager=True)
+            reduced = land(reduced, "panel_seconds")
         lo = hi = None
         if width == "auto" or include_empty:
             lo, hi = time_bounds(reduced)
@@ -197,7 +199,7 @@ def histogram(spark: SparkSession, rows: DataFrame, metrics: list[Metric], width
         buckets = prepared.withColumn("_b", bucket_index(F.col("_t"), w)).groupBy(*by, "_b").agg(
             *[m.direct() if not m.mergeable else _direct_mergeable(m) for m in metrics])
         if include_empty:
-            buckets = buckets.checkpoint(eager=True) if checkpoint else buckets
+            buckets = land(buckets, "panel_buckets") if checkpoint else buckets
             row = buckets.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()
             lo_i, hi_i = row["lo"], row["hi"]
             if lo_i is None:

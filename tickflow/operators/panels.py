@@ -51,7 +51,6 @@ def volume_share(spark: SparkSession, enriched: DataFrame, approximate: bool = F
     kind = "approx_median" if approximate else "median"
     buckets = H.histogram(spark, enriched, [Metric("median_volume", kind, "volume")], VOLUME_WIDTH,
                           include_empty=True)
-    buckets = buckets.checkpoint(eager=True)
     return H.share_of_total(buckets, "median_volume")
 
 

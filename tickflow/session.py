@@ -95,3 +95,15 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def land(df, name: str = "landed"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input only
+    once and stores it columnar, so later actions read a compact table.
+    """
+    spark = df.sparkSession
+    path = os.path.join(run_dir(spark, name), "data")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -54,6 +54,20 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan has fewer partitions
+    than cores (a few large files), so per-row parsing runs in parallel.
+
+    The spreading shuffle is the de-duplication aggregate on the record id: a
+    plain repartition would let the optimizer push filters on parsed columns
+    below it, back into the few scan tasks.  A scan with enough splits is
+    returned unchanged (no shuffle)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return distinct_records(df, keys)
+    return df
+
+
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per record id; landed copies of a record are identical."""
     return df.dropDuplicates(keys or RECORD_ID)
@@ -65,7 +79,8 @@ def topic_records(df: DataFrame, topic: str, columns: list[str] | None = None,
     out = df.filter(F.col("topic") == topic)
     if columns:
         out = out.select(*dict.fromkeys(["partition", "offset", *columns]))
-    return distinct_records(out, ["partition", "offset"]) if dedup else out
+    keys = ["partition", "offset"]
+    return distinct_records(out, keys) if dedup else spread(out, keys)
 
 
 def decode(df: DataFrame, value_col: str = "value", text_col: str = "text") -> DataFrame:
