@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..tables import load
 from .merging import merge_pairs
-from .words import Memo, split_words, text_groups
+from .words import BARE, Memo, split_words, text_groups
 
 CONTEXT_TOKENS = 2048
 
@@ -60,7 +60,7 @@ class TokenCounter:
             specials[i] = len(split) - 1
             parts += map(normalize, split)
             owners += [i] * len(split)
-        words = split_words(parts, spaced=False)
+        words = split_words(parts, BARE)
         sizes = np.fromiter((self.words[w] for w in words.vocabulary), np.int64, len(words.vocabulary))
         np.add.at(specials, owners, words.row_sums(sizes))
         return specials

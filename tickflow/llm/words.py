@@ -2,12 +2,13 @@
 
 The texts of a batch become one array of code points.  Word borders are found
 with array operations, and the words are then dictionary-encoded, so callers
-work once per distinct word.  Two styles match the split patterns of public
-byte-pair tokenizers:
+work once per distinct word.  The first two styles match the split patterns of
+public byte-pair tokenizers:
 
-* ``spaced``: a space belongs to the word behind it; other white space is a
+* ``SPACED``: a space belongs to the word behind it; other white space is a
   piece of its own;
-* ``bare``: white space is dropped and every digit stands alone.
+* ``BARE``: white space is dropped and every digit stands alone;
+* ``PLAIN``: only runs of letters and of digits are kept.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ import pyarrow as pa
 OTHER, LETTER, NUMBER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+SPACED, BARE, PLAIN = "spaced", "bare", "plain"
+
 # Characters handled at once: bounds a task's memory unless one text is longer.
 BATCH_CHARS = 4_000_000
 
@@ -75,7 +78,7 @@ def _mark_contractions(points: np.ndarray, kinds: np.ndarray, starts: np.ndarray
     starts[after[after < points.size]] = True
 
 
-def split_words(texts: list[str], spaced: bool = True) -> Words:
+def split_words(texts: list[str], style: str = SPACED) -> Words:
     """Words of every text, in order; empty texts have none."""
     data = "".join(texts)
     row_starts = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
@@ -89,13 +92,14 @@ def split_words(texts: list[str], spaced: bool = True) -> Words:
     new_row = np.zeros(points.size, bool)
     new_row[row_starts[:-1][row_starts[:-1] < points.size]] = True
     starts |= new_row
-    if spaced:
+    if style == SPACED:
         words = np.flatnonzero(starts[1:] & (kinds[1:] != SPACE) & (kinds[:-1] == SPACE) & ~new_row[1:]) + 1
         starts[words - 1] = True
         starts[words[points[words - 1] == 0x20]] = False
-    else:
+    elif style == BARE:
         starts |= kinds == NUMBER
-    _mark_contractions(points, kinds, starts, row_starts)
+    if style != PLAIN:
+        _mark_contractions(points, kinds, starts, row_starts)
     borders = np.flatnonzero(starts)
     if data.isascii():
         offsets = np.append(borders, points.size)
@@ -107,8 +111,8 @@ def split_words(texts: list[str], spaced: bool = True) -> Words:
         borders.size, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.encode("utf-8", "surrogatepass")))
     encoded = pieces.dictionary_encode()
     codes = encoded.indices.to_numpy()
-    if not spaced:
-        kept = kinds[borders] != SPACE
+    if style != SPACED:
+        kept = kinds[borders] != SPACE if style == BARE else np.isin(kinds[borders], (LETTER, NUMBER))
         borders, codes = borders[kept], codes[kept]
     return Words(encoded.dictionary.to_pylist(), codes, np.searchsorted(borders, row_starts))
 
