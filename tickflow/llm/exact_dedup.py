@@ -38,10 +38,11 @@ def text_chunks(docs: DataFrame) -> DataFrame:
 
 def ambiguous_chunks(chunks: DataFrame) -> DataFrame:
     """``fingerprint, chunk, variant`` of different chunks that share a fingerprint; nearly always empty."""
-    distinct = chunks.where("chunk is not null").select("fingerprint", "chunk").distinct()
-    shared = land(distinct.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
+    named = chunks.where("chunk is not null").select("fingerprint", "chunk")
+    shared = land(named.distinct().groupBy("fingerprint").count().where("count > 1").select("fingerprint"),
+                  "shared-fingerprints")
     among = Window.partitionBy("fingerprint").orderBy("chunk")
-    variants = distinct.join(shared, "fingerprint").withColumn("variant", F.row_number().over(among))
+    variants = named.join(shared, "fingerprint").distinct().withColumn("variant", F.row_number().over(among))
     return land(variants, "chunk-variants")
 
 

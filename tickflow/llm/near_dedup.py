@@ -36,10 +36,11 @@ COMMON_WEIGHT = 0.75
 # Larger buckets are compared in parts of about this size.
 PART_ROWS = 2048
 DRAW_BITS = 14
+BLOCK_SHINGLES = 2048
 
 
-def shingles(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Distinct shingle hashes and their counts for each text; a shorter text is one shingle."""
+def shingles(texts: list[str]) -> list[np.ndarray]:
+    """Shingle hashes of each text in order; a text of fewer words is one shingle."""
     words = split_words([t.lower() for t in texts], PLAIN)
     names = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.vocabulary), np.uint64, len(words.vocabulary))
     hashes = names[words.codes] if words.codes.size else np.zeros(0, np.uint64)
@@ -54,9 +55,9 @@ def shingles(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     found = []
     for a, b in zip(words.rows, words.rows[1:]):
         if 0 < b - a < SHINGLE_WORDS:
-            found.append((np.array([xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())], np.uint64), np.ones(1, np.int64)))
+            found.append(np.array([xxhash.xxh3_64_intdigest(hashes[a:b].tobytes())], np.uint64))
         else:
-            found.append(np.unique(mixed[a:max(a, b - SHINGLE_WORDS + 1)], return_counts=True))
+            found.append(mixed[a:max(a, b - SHINGLE_WORDS + 1)])
     return found
 
 
@@ -76,7 +77,7 @@ def document_weights(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for _, group in text_groups(batch.column("text").to_pylist()):
                 totals = np.zeros(1 << FEATURE_BITS, np.int64)
-                for hashes, _ in shingles(group):
+                for hashes in shingles(group):
                     totals[np.unique(features(hashes))] += 1
                 seen = np.flatnonzero(totals)
                 yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["feature", "n"])
@@ -92,7 +93,11 @@ def document_weights(docs: DataFrame) -> np.ndarray:
 
 def vectors(texts: list[str], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """TF-IDF vector of each text: sorted shingle hashes and their weights."""
-    return [(hashes, (1 + np.log(counts)) * weights[features(hashes)]) for hashes, counts in shingles(texts)]
+    found = []
+    for hashes in shingles(texts):
+        distinct, counts = np.unique(hashes, return_counts=True)
+        found.append((distinct, (1 + np.log(counts)) * weights[features(distinct)]))
+    return found
 
 
 @lru_cache(maxsize=1)
@@ -109,20 +114,28 @@ def draws():
 def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 32-bit sample per draw: the shingle and level that come first under it."""
     r, log_c, beta, plain, factors = draws()
-    heavy = np.flatnonzero(weights != 1)
-    logs = np.log(weights[heavy]).astype("f4")
-    samples = np.empty(SAMPLES, np.uint64)
-    for k in range(SAMPLES):
-        at = (hashes * factors[k] >> np.uint64(64 - DRAW_BITS)).astype(np.int32)
-        order = plain[k][at]
+    rows = (np.arange(SAMPLES, dtype=np.int64) << DRAW_BITS)[:, None]
+    lowest, samples = np.full(SAMPLES, np.inf, "f4"), np.zeros(SAMPLES, np.uint64)
+    for start in range(0, hashes.size, BLOCK_SHINGLES):
+        some, strength = hashes[start:start + BLOCK_SHINGLES], weights[start:start + BLOCK_SHINGLES]
+        at = (factors[:, None] * some >> np.uint64(64 - DRAW_BITS)).astype(np.int64) + rows
+        order = plain.take(at)  # the general form below, for weight 1
+        levels = np.zeros(1, "f4")
+        heavy = np.flatnonzero(strength != 1)
+        if heavy.size:
+            at = at[:, heavy]
+            scale, shift = r.take(at), beta.take(at)
+            levels = np.floor(np.log(strength[heavy]).astype("f4") / scale + shift)
+            order[:, heavy] = log_c.take(at) - scale * (levels - shift + 1)
+        first = order.argmin(axis=1)
+        value = order[np.arange(SAMPLES), first]
+        picked = some[first]
         if heavy.size:
-            some = at[heavy]
-            level = np.floor(logs / r[k][some] + beta[k][some])
-            order[heavy] = log_c[k][some] - r[k][some] * (level - beta[k][some] + 1)
-        first = int(order.argmin())
-        samples[k] = hashes[first]
-        if weights[first] != 1:
-            samples[k] += np.uint64(int(level[np.searchsorted(heavy, first)]) & 0xFFFF)
+            place = np.minimum(np.searchsorted(heavy, first), heavy.size - 1)
+            level = np.where(heavy[place] == first, levels[np.arange(SAMPLES), place], 0)
+            picked = picked + level.astype(np.int64).astype(np.uint64)
+        lower = value < lowest
+        lowest[lower], samples[lower] = value[lower], picked[lower]
     return (samples * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)).astype(np.uint32)
 
 
