@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..session import land
 from ..tables import load
 from .components import connected_components
+from .grouping import each_group
 from .words import PLAIN, split_words, text_groups
 
 SHINGLE_WORDS = 5
@@ -216,16 +217,7 @@ def candidate_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
         return found
 
     def pair_up(batches):
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            names = np.stack([table.column(c).to_numpy() for c in ("band", "key", "part")], axis=1)
-            cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1)]
-            yield to_batch([p for a, b in zip(cuts, cuts[1:]) for p in bucket_pairs(table.slice(a, b - a))])
-            rest = table.slice(cuts[-1])
-        if rest is not None and rest.num_rows:
-            yield to_batch(bucket_pairs(rest))
+        yield from map(to_batch, each_group(batches, ["band", "key", "part"], bucket_pairs))
 
     def to_batch(found):
         pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
