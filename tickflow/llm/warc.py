@@ -157,6 +157,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(folder)
+        store.create_dir(base, recursive=True)
         written: list[int] = []
         source = records(batches, written)
         while (first := next(source, None)) is not None:
