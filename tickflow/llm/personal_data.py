@@ -128,11 +128,11 @@ def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_tagger(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Tagger | None:
-    """Train a tagger on pattern spans of at most ``sample`` documents; None if there are no spans."""
+    """Train a tagger on pattern spans of the first ``sample`` documents that may hold some; None if there are no spans."""
     may_hold = F.col("text").rlike(r"[0-9]{3}[ .0-9()-]{6}|@[A-Za-z0-9-]+\.")
-    some = docs.where(may_hold).select("text").orderBy(F.xxhash64("text")).limit(sample)
     around = F.expr(r"concat_ws('\n', slice(regexp_extract_all(text, '.{0,64}(?:[0-9]{3}[ .0-9()-]{6}|@).{0,64}', 0), 1, 8))")
-    chars, tags = training_windows([r[0] for r in some.select(around).collect()])
+    some = docs.where(may_hold).select(around).limit(sample).collect()
+    chars, tags = training_windows([r[0] for r in some])
     if not chars.size:
         return None
     tagger = Tagger(128, 1 + 2 * len(KINDS))

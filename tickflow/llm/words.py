@@ -27,7 +27,7 @@ WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 SPACED, BARE, PLAIN = "spaced", "bare", "plain"
 
 # Characters handled at once: bounds a task's memory unless one text is longer.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=1)
