@@ -45,15 +45,20 @@ def is_single_value(wrapped: Column) -> Column:
     return F.coalesce(F.array_size(wrapped.try_cast("array<variant>")) == 1, F.lit(False))
 
 
+def closes_itself(text: Column) -> Column:
+    """False for text such as ``1]`` whose own bracket would end the wrapping array early."""
+    return ~text.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
 def json_value(text: Column) -> Column:
     """Text -> VARIANT of its single JSON value; NULL unless strictly valid JSON."""
     wrapped = parse_wrapped(text)
-    return F.when(is_single_value(wrapped), F.variant_get(wrapped, "$[0]", "variant"))
+    return F.when(is_single_value(wrapped) & closes_itself(text), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:
     """Strict RFC 8259 validity of a text (NULL text is not valid)."""
-    return F.coalesce(is_single_value(parse_wrapped(text)), F.lit(False))
+    return F.coalesce(is_single_value(parse_wrapped(text)) & closes_itself(text), F.lit(False))
 
 
 def vtype(v: Column, path: str = "$") -> Column:

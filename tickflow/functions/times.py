@@ -17,6 +17,11 @@ def _in_range(ms: Column) -> Column:
     return ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS))
 
 
+def ms_to_timestamp(ms: Column) -> Column:
+    """Epoch ms -> timestamp; NULL outside the years 0001 to 9999."""
+    return F.when(_in_range(ms), F.timestamp_millis(ms))
+
+
 def ms_to_second(ms: Column) -> Column:
     """Epoch ms -> timestamp, the fraction of a second dropped (toward zero)."""
     ms = ms.cast("long")

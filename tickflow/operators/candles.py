@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import to_double
+from ..functions.times import ms_to_timestamp
 
 # Seconds per unit of an interval label such as 1m, 15m, 1h or 1d.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
@@ -29,7 +30,7 @@ def final_candles(parsed: DataFrame) -> DataFrame:
     folds re-sends, then per candle; both steps aggregate map-side first.
     """
     rows = parsed.filter((F.col("evt") == "kline") & F.col("k_sym").isNotNull()
-                         & F.col("k_interval").isNotNull() & F.col("k_start_ms").isNotNull())
+                         & F.col("k_interval").isNotNull() & ms_to_timestamp(F.col("k_start_ms")).isNotNull())
     state = F.struct(
         F.col("evt_ms").alias("o1"), F.col("k_last_id").alias("o2"),
         F.col("partition").alias("o3"), F.col("offset").alias("o4"),
@@ -38,7 +39,7 @@ def final_candles(parsed: DataFrame) -> DataFrame:
         to_double(F.col("k_volume")).alias("volume"), F.col("k_trades").alias("trades"),
     )
     keys = [F.col("k_sym").alias("symbol"), F.col("k_interval").alias("interval"),
-            F.timestamp_millis(F.col("k_start_ms")).alias("start_time")]
+            ms_to_timestamp(F.col("k_start_ms")).alias("start_time")]
     per_payload = (rows.groupBy(*keys, F.sha2(F.col("value"), 256).alias("_digest"))
                    .agg(F.max(state).alias("_last"), F.bool_or(F.col("k_closed")).alias("_closed")))
     per_candle = (per_payload.groupBy("symbol", "interval", "start_time")

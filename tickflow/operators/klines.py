@@ -77,7 +77,7 @@ def parse_klines(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     """
     raw = F.col(text_col)
     wrapped = df.select(*keep, raw.alias("_raw"), J.parse_wrapped(raw).alias("_w"))
-    single = wrapped.select(*keep, "_raw", F.when(J.is_single_value(F.col("_w")), F.col("_w")).alias("_v"))
+    single = wrapped.select(*keep, "_raw", F.when(J.is_single_value(F.col("_w")) & J.closes_itself(F.col("_raw")), F.col("_w")).alias("_v"))
     n = len(WIRE_FIELDS)
     elements = single.select(
         *keep, "_raw",

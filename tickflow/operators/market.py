@@ -165,20 +165,21 @@ def upsert_latest(spark, state_dir: str, updates: DataFrame, keys: list[str], va
 
 def merge_funding_history(spark, state_dir: str, funding: DataFrame) -> DataFrame:
     """Merge funding-history elements of new polls into the history table keyed
-    by (pair, funding_time); returns the merged table with rates as doubles."""
+    by (pair, funding_time); returns the merged table with rates as doubles.  A poll merged again changes nothing."""
     per_poll = funding.groupBy("pair", "funding_time", "poll_ts").agg(
         F.max_by(F.struct("funding_rate", "mark_price"), F.col("pos")).alias("_v"))
     updates = per_poll.select("pair", "funding_time", F.col("poll_ts").alias("last_poll"),
                               "_v.funding_rate", "_v.mark_price", F.col("poll_ts").alias("first_seen"),
-                              F.lit(1).cast("long").alias("polls"))
+                              F.array("poll_ts").alias("poll_times"))
     current, target = _next_version(spark, state_dir)
     merged = updates if current is None else current.unionByName(updates)
     state = merged.groupBy("pair", "funding_time").agg(
         F.max("last_poll").alias("last_poll"),
         F.max_by(F.struct("funding_rate", "mark_price"), F.col("last_poll")).alias("_v"),
-        F.min("first_seen").alias("first_seen"), F.sum("polls").alias("polls"))
+        F.min("first_seen").alias("first_seen"), F.array_distinct(F.flatten(F.collect_list("poll_times"))).alias("poll_times"))
     state.select("pair", "funding_time", "last_poll", "_v.funding_rate", "_v.mark_price", "first_seen",
-                 "polls").write.parquet(target)
+                 "poll_times").write.parquet(target)
     out = spark.read.parquet(target)
     return out.select("pair", "funding_time", F.col("funding_rate").try_cast("double").alias("funding_rate"),
-                      F.col("mark_price").try_cast("double").alias("mark_price"), "first_seen", "polls")
+                      F.col("mark_price").try_cast("double").alias("mark_price"), "first_seen",
+                      F.size("poll_times").cast("long").alias("polls"))

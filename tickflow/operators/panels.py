@@ -13,7 +13,10 @@ unless split by symbol) with empty buckets included:
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import histogram as H
 from .histogram import Metric, last
@@ -46,6 +49,20 @@ def panel(spark: SparkSession, enriched: DataFrame, metrics: list[Metric], width
     return H.histogram(spark, enriched, metrics, width, by=by, include_empty=True)
 
 
+def prices_between(spark: SparkSession, documents: DataFrame, start: str, end: str) -> DataFrame:
+    """The prices panel over ``documents`` (with ``event_date``) from ``start`` up to ``end``, RFC 3339 text in UTC."""
+    low, high = (int(datetime.fromisoformat(t).timestamp()) for t in (start, end))
+    width = H.auto_width(max(0, high - low))
+    first, last_bucket = low // width, (high - 1) // width
+    time = F.to_timestamp("event_time", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    rows = (documents.filter(F.col("event_date").between(start[:10], end[:10])).withColumn("event_ts", time)
+            .filter((F.unix_seconds("event_ts") >= low) & (F.unix_seconds("event_ts") < high)))
+    found = H.histogram(spark, rows, PRICES, width, include_empty=False)
+    buckets = spark.range(first, last_bucket + 1 if high > low else first)
+    return (buckets.select(H.bucket_start(F.col("id"), width).alias("bucket_start"))
+            .join(found, "bucket_start", "left").orderBy("bucket_start"))
+
+
 def volume_share(spark: SparkSession, enriched: DataFrame, approximate: bool = False) -> DataFrame:
     """Median volume per 10-minute bucket and each bucket's share of the sum of medians."""
     kind = "approx_median" if approximate else "median"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import panels
 from ..operators.histogram import Metric
-from . import common
+from . import common, streams
 
 
 def _rows(spark: SparkSession, tables_dir: str, metrics: list[Metric]) -> DataFrame:
@@ -26,10 +26,21 @@ def panel_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _panel(spark, tables_dir, panels.PRICES)
 
 
+def panel_prices_range(spark: SparkSession, tables_dir: str, start: str = "2024-05-25T17:06:00Z",
+                       end: str = "2024-06-03T22:02:00Z") -> DataFrame:
+    """The prices panel for a viewer's time range, from the document table.
+
+    Counts rows with ``start <= event_time < end``.  Buckets cover the range whether or
+    not it has rows, and come in time order.  Only the range's dates are read.
+    """
+    documents = streams.land_documents(spark, tables_dir)
+    return panels.prices_between(spark, documents, start, end)
+
+
 def panel_prices_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prices panel split by symbol, every symbol over the global bucket range."""
-    rows = _rows(spark, tables_dir, panels.PRICES)
-    return panels.panel(spark, rows.filter(F.col("symbol").isNotNull()), panels.PRICES, "auto", ("symbol",))
+    """The prices panel split by symbol, every symbol over the bucket range of all rows."""
+    panel = _panel(spark, tables_dir, panels.PRICES, ("symbol",))
+    return panel.filter(F.col("symbol").isNotNull())
 
 
 def panel_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

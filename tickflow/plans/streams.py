@@ -19,20 +19,24 @@ from ..sinks import archive, documents, topics as topic_sink
 from ..sources import responses as R
 from ..sources import topics
 from ..streaming import enrichment as E
-from ..streaming.runner import drain
+from ..streaming.runner import drain, run_batches
 from . import common
 
 FINAL_TOPIC = "kline_final"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A landed table read as a file stream (schema taken from the table)."""
+    """A landed table as a file stream: one file, or a folder in which more files may land.
+
+    ``name`` may be a pattern such as ``kline_landed_*``, for files that land side by side.
+    """
     session.configure(spark)
-    schema = spark.read.parquet(tables.table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = tables.table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    # Spark takes a plain path for a folder; a pattern that matches just this name works for a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def enrichment_query(source: DataFrame, out: str):
@@ -71,6 +75,23 @@ def kline_stream_restart(spark: SparkSession, tables_dir: str, stop_after_s: flo
     return _read_enriched(spark, out, with_value=False)
 
 
+def kline_stream_restart_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer job over files that land one after another, stopped twice on the way.
+
+    It stops once between two micro-batches and once during a later one, each time
+    resumes from its checkpoint, and ends with every distinct record exactly once.
+    """
+    out = session.run_dir(spark, "kline_stream_restart_multi")
+
+    def job():
+        return enrichment_query(stream_table(spark, tables_dir, tables.KLINE_LANDED, max_files=1), out)
+
+    run_batches(job(), 1)
+    run_batches(job(), 1, into_next=True)
+    drain(job())
+    return _read_enriched(spark, out, with_value=False)
+
+
 def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the enriched stream as a document table partitioned by event date."""
     out = session.run_dir(spark, "document_sink")
@@ -80,22 +101,26 @@ def document_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("partition", "offset", *klines.ENRICHED_COLUMNS, "event_date")
 
 
-def kline_backfill_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch backfill: quarantine frames that are not valid JSON, enrich the rest
-    and append them to the document table partitioned by event date."""
-    out = session.run_dir(spark, "kline_backfill_index")
-    records = common.raw_records(spark, tables_dir, ["value"])
-    classified = feed.classify_frames(records)
-    landed = os.path.join(out, "classified")
-    classified.write.parquet(landed)
-    frames = spark.read.parquet(landed)
+def land_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the document table from the landed messages, partitioned by event date.
+
+    Frames that are not valid JSON go to a quarantine table beside it.
+    """
+    out = session.run_dir(spark, "documents")
+    frames = session.land(feed.classify_frames(common.raw_records(spark, tables_dir, ["value"])), "classified")
     frames.filter(~F.col("valid")).select("partition", "offset", "value", "reason") \
         .write.parquet(os.path.join(out, "quarantine"))
     valid = frames.filter("valid").select("partition", "offset", F.col("value").cast("string").alias("text"))
     enriched = E.with_event_date(klines.enrich_payloads(valid, "text", ("partition", "offset")))
     path = os.path.join(out, "documents")
     documents.write_documents(enriched, path)
-    return spark.read.parquet(path).select("partition", "offset", *klines.ENRICHED_COLUMNS, "event_date")
+    return spark.read.parquet(path)
+
+
+def kline_backfill_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch backfill: quarantine frames that are not valid JSON, enrich the rest
+    and append them to the document table partitioned by event date."""
+    return land_documents(spark, tables_dir).select("partition", "offset", *klines.ENRICHED_COLUMNS, "event_date")
 
 
 def _archive_batches(path: str):
@@ -147,13 +172,13 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.run_dir(spark, "stream_fanout")
     source = stream_table(spark, tables_dir, tables.KLINE_MESSAGES)
     rows = E.distinct_stream(source, topics.RECORD_ID)
-    drain(rows.writeStream.foreachBatch(fan_out(out, show=False))
+    drain(rows.writeStream.foreachBatch(fan_out(out))
           .option("checkpointLocation", os.path.join(out, "checkpoint")))
     console = spark.read.parquet(f"{out}/console_log").select(F.lit("console").alias("sink"), *topics.RECORD_ID)
     csv = archive.read_csv_batches(spark, f"{out}/csv", "topic string, partition int, offset long, value string") \
         .select(F.lit("csv").alias("sink"), *topics.RECORD_ID)
     docs = spark.read.parquet(f"{out}/documents").select(F.lit("documents").alias("sink"), *topics.RECORD_ID)
-    return console.unionByName(csv).unionByName(docs).distinct()
+    return console.unionByName(csv).unionByName(docs)
 
 
 def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "encoding": "ISO-8859-1",
-               "multiLine": "true", "emptyValue": '""', "nullValue": ""}
+               "multiLine": "true", "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 BYTE_CHARSET = "ISO-8859-1"
 
 
@@ -40,12 +43,12 @@ def restored_value(text: Column) -> Column:
 
 def write_csv_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch as ``<path>/batch_<id>.csv`` (overwriting a replay)."""
-    batch.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/batch_{batch_id}.csv")
+    batch.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{path}/batch_{batch_id}.csv")
 
 
 def read_csv_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read every batch directory of an archive back."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{path}/batch_*.csv")
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{path}/batch_*.csv")
 
 
 def show_batch(batch: DataFrame, batch_id: int, rows: int = 20) -> None:

@@ -19,6 +19,9 @@ LOG_LINE_SCHEMA = T.StructType([
 ])
 
 
+RFC3339 = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+
+
 def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Landed log lines ``(host, path, line)`` as a table or a stream."""
     if streaming:
@@ -27,8 +30,8 @@ def read_log_lines(spark: SparkSession, path: str, streaming: bool = False) -> D
 
 
 def rfc3339_utc(text: F.Column) -> F.Column:
-    """RFC 3339 text -> UTC timestamp, fraction truncated to microseconds; NULL if unreadable."""
-    return F.upper(text).try_cast("timestamp")
+    """RFC 3339 text -> UTC timestamp, fraction truncated to microseconds; NULL if it has another form."""
+    return F.when(text.rlike(RFC3339), F.upper(text).try_cast("timestamp"))
 
 
 def container_id(path: F.Column) -> F.Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import session as _session
 
 KLINE_MESSAGES = "kline_messages"
+KLINE_LANDED = "kline_landed_*"
 API_RESPONSES = "api_responses"
 LOG_LINES = "log_lines"
 TS_POINTS = "ts_points"
