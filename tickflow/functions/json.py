@@ -91,11 +91,6 @@ def get_long(v: Column, path: str, raw: Column | None = None, key: str | None =
             .when((t == "STRING") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
 
 
-def get_strict_long(v: Column, path: str) -> Column:
-    """A JSON integer as long (integer text is not accepted)."""
-    return F.when(_is_integer(vtype(v, path)), F.try_variant_get(v, path, "bigint"))
-
-
 def get_bool(v: Column, path: str) -> Column:
     """JSON true/false only; anything else gives NULL."""
     return F.when(vtype(v, path) == "BOOLEAN", F.try_variant_get(v, path, "boolean"))

@@ -7,7 +7,7 @@ final update, never from sums over updates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import to_double
@@ -24,7 +24,7 @@ def final_candles(parsed: DataFrame) -> DataFrame:
     (evt_ms, k_last_id, partition, offset), NULLs lowest; its prices, volume
     and trade count are returned unrounded.  ``closed`` is true when any
     update closed the candle; ``updates`` counts distinct payloads, so a
-    re-sent update counts once.  ``parsed`` must carry the payload ``value``.
+    re-sent update counts once.  ``parsed`` must carry the payload's ``digest``.
 
     Updates are first collapsed per (candle, payload digest), which also
     folds re-sends, then per candle; both steps aggregate map-side first.
@@ -40,7 +40,7 @@ def final_candles(parsed: DataFrame) -> DataFrame:
     )
     keys = [F.col("k_sym").alias("symbol"), F.col("k_interval").alias("interval"),
             ms_to_timestamp(F.col("k_start_ms")).alias("start_time")]
-    per_payload = (rows.groupBy(*keys, F.sha2(F.col("value"), 256).alias("_digest"))
+    per_payload = (rows.groupBy(*keys, "digest")
                    .agg(F.max(state).alias("_last"), F.bool_or(F.col("k_closed")).alias("_closed")))
     per_candle = (per_payload.groupBy("symbol", "interval", "start_time")
                   .agg(F.max("_last").alias("_last"), F.bool_or("_closed").alias("_closed"),
@@ -62,6 +62,31 @@ def daily_ohlc(candles: DataFrame) -> DataFrame:
                  F.count_if(F.col("closed")).alias("closed")))
 
 
+def daily_risk(candles: DataFrame) -> DataFrame:
+    """Realised volatility and deepest fall from a peak per (symbol, interval, UTC day).
+
+    A candle's return is the logarithm of its close over the close before it, across
+    midnight and gaps too; candles without a positive, finite close count as absent.
+    Candles are sorted within a day only.  The return across midnight comes from the
+    closes of the days, so that no task sorts all of a symbol's candles.
+    """
+    key, day = ["symbol", "interval"], ["symbol", "interval", "day"]
+    in_day = Window.partitionBy(*day).orderBy("start_time")
+    close = F.col("close")
+    priced = (candles.filter((close > 0) & (close < float("inf"))).withColumn("day", F.to_date("start_time"))
+              .select(*day, "start_time", "close", F.ln(close / F.lag("close").over(in_day)).alias("_return"),
+                      F.max("close").over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("_peak")))
+    days = priced.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("candles"), F.sum(F.col("_return") * F.col("_return")).alias("_squares"),
+        F.max((F.col("_peak") - close) / F.col("_peak") * 100).alias("max_drawdown_pct"),
+        F.min_by("close", "start_time").alias("_first"), F.max_by("close", "start_time").alias("_last"))
+    overnight = F.ln(F.col("_first") / F.lag("_last").over(Window.partitionBy(*key).orderBy("day")))
+    squares = F.col("_squares")
+    return days.withColumn("_night", overnight * overnight).select(
+        *day, "candles", F.sqrt(F.coalesce(squares + F.col("_night"), squares, F.col("_night"))).alias("volatility"),
+        "max_drawdown_pct")
+
+
 def interval_seconds(label: F.Column) -> F.Column:
     """Width in seconds of a label ``<integer><s|m|h|d>``; NULL for other labels."""
     parts = F.regexp_extract(label, r"^([0-9]+)([smhd])$", 1)

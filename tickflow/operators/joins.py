@@ -1,57 +1,39 @@
-"""Join helpers: size-checked broadcasts and prefix matching as an equi-join."""
+"""Join helpers: prefix matching as an equi-join, and the latest known value as of a day.
+
+Whether a side is broadcast is left to the planner, which knows its size in bytes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most rows a side may have to be broadcast without further thought.
-BROADCAST_MAX_ROWS = 100_000
-
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def prefix_join(df: DataFrame, col: str, prefixes: DataFrame, prefix_col: str = "prefix") -> DataFrame:
+    """Rows of ``df`` paired with every prefix their ``col`` starts with (case-sensitive).
 
-    The row count is checked with one small action; a larger side is left to
-    the planner (sort-merge or shuffled hash join).
+    Each row emits its own prefixes, up to the length of the longest watched one, and
+    these are equi-joined with the prefix table.  NULL values never match.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+    watched = prefixes.select(F.col(prefix_col).alias("_pfx")).distinct()
+    longest = watched.agg(F.max(F.length("_pfx"))).first()[0] or 0
+    value = F.col(col)
+    lengths = F.sequence(F.lit(0), F.least(F.length(value), F.lit(longest)))
+    keyed = df.withColumn("_cand", F.explode(F.transform(lengths, lambda n: F.substring(value, F.lit(1), n))))
+    return keyed.join(watched, F.col("_cand") == F.col("_pfx")).drop("_cand").withColumnRenamed("_pfx", prefix_col)
 
-def small_values(df: DataFrame, col: str, max_rows: int = BROADCAST_MAX_ROWS) -> list:
-    """Distinct values of a small configuration column, checked for size."""
-    rows = df.select(col).distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{col} has more than {max_rows} distinct values")
-    return [r[0] for r in rows]
 
+def with_latest_by_day(rows: DataFrame, polled: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` plus ``value``: the latest non-NULL one polled for their ``key`` up to the end of their ``day``.
 
-def prefix_join(df: DataFrame, col: str, prefixes: DataFrame, prefix_col: str = "prefix") -> DataFrame:
-    """Rows of ``df`` paired with every prefix their ``col`` starts with (case-sensitive).
-
-    Instead of a nested-loop theta join, each row emits its own prefixes at
-    the distinct prefix lengths (a generator, bounded by that small number),
-    and these are equi-joined with the prefix table.  NULL values never match.
+    ``polled`` holds ``key, poll_ts, value``.  It is reduced to one row per key and day
+    first, so the window sorts days, not polls.  NULL if no poll gave a value by then.
     """
-    lengths = sorted(x for x in _prefix_lengths(prefixes, prefix_col) if x is not None)
-    if not lengths:
-        return df.limit(0).withColumn(prefix_col, F.lit(None).cast("string"))
-    value = F.col(col)
-    candidates = F.filter(
-        F.array(*[F.when(F.length(value) >= n, F.substring(value, 1, n)) for n in lengths]),
-        lambda c: c.isNotNull())
-    if 0 in lengths:
-        candidates = F.array_union(candidates, F.when(value.isNotNull(), F.array(F.lit(""))).otherwise(F.array()))
-    keyed = df.withColumn("_cand", F.explode(F.array_distinct(candidates)))
-    right = small_side(prefixes.select(F.col(prefix_col).alias("_pfx")).distinct())
-    return keyed.join(right, F.col("_cand") == F.col("_pfx")).drop("_cand").withColumnRenamed("_pfx", prefix_col)
-
-
-def _prefix_lengths(prefixes: DataFrame, prefix_col: str) -> list:
-    rows = prefixes.select(F.length(prefix_col).alias("n")).distinct().limit(BROADCAST_MAX_ROWS + 1).collect()
-    return [r["n"] for r in rows]
+    known = (polled.filter(F.col(key).isNotNull() & F.col(value).isNotNull())
+             .groupBy(key, F.to_date("poll_ts").alias("day")).agg(F.max_by(value, "poll_ts").alias(value)))
+    both = rows.withColumn("_asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).filter("_asked").drop("_asked")
 
 
 def ascii_lower(col: Column) -> Column:

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import small_side
-
 HOST_COLUMNS = ["os", "cloud_region", "provider"]
 
 
 def with_host_metadata(records: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Left join of log records to the host table; hosts are a small, checked broadcast."""
-    meta = small_side(hosts.select("host", *HOST_COLUMNS))
-    return records.join(meta, "host", "left")
+    """Left join of log records to the host table; unknown hosts give NULLs."""
+    return records.join(hosts.select("host", *HOST_COLUMNS), "host", "left")
 
 
 def with_event_date(records: DataFrame, time_col: str = "time") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import ascii_lower, small_side, small_values
+from .joins import ascii_lower, with_latest_by_day
 
 SNAPSHOT_COLUMNS = ["weighted_avg_price", "volume", "last_price", "market_cap", "nvt_ratio",
                     "last_funding_rate", "last_open_interest"]
@@ -51,7 +51,7 @@ def with_open_interest(tickers: DataFrame, oi: DataFrame) -> DataFrame:
 def market_snapshot(tickers: DataFrame, funding: DataFrame, oi: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per poll and watched pair: ticker, turnover market cap, NVT ratio, last
     funding rate and open interest.  Incomplete tickers get none of the four."""
-    watched = small_side(pairs.select(F.col("pair").alias("request_key")).distinct())
+    watched = pairs.select(F.col("pair").alias("request_key")).distinct()
     single = tickers.filter(F.col("request_key").isNotNull()).join(watched, "request_key", "left_semi")
     pick = F.max(F.struct("weighted_avg_price", "volume", "last_price", "pos")).alias("_t")
     one = (single.groupBy("poll_ts", F.col("request_key").alias("pair")).agg(pick)
@@ -105,17 +105,20 @@ def latest_spot_prices(spots: DataFrame) -> DataFrame:
     return latest_per_key(spots.filter(F.col("price").isNotNull()), ["pair"], ["price"])
 
 
+def per_poll_and_symbol(polls: DataFrame, prefixes: DataFrame, name: str) -> DataFrame:
+    """Every watched symbol, as column ``name``, for every poll."""
+    watched = prefixes.agg(F.collect_set("prefix")).scalar()
+    return polls.select("poll_ts", watched.alias("_watched")).select("poll_ts", F.explode("_watched").alias(name))
+
+
 def resolve_ids(coin_list: DataFrame, polls: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per (poll, watched symbol): id of the first listed coin whose symbol equals
     it ignoring ASCII case; NULL when none.  Every poll gets every symbol.
 
-    Coins are equi-joined with the watched symbols on the case-folded symbol;
-    the (poll x symbol) spine is generated per poll from the small, checked
-    list of watched symbols.
+    Coins are equi-joined with the watched symbols on the case-folded symbol.
     """
-    watched = small_values(prefixes, "prefix")
-    spine = polls.select("poll_ts", F.explode(F.array(*[F.lit(p) for p in watched])).alias("prefix"))
-    folded = small_side(prefixes.select("prefix").distinct().withColumn("_f", ascii_lower(F.col("prefix"))))
+    spine = per_poll_and_symbol(polls, prefixes, "prefix")
+    folded = prefixes.select("prefix").distinct().withColumn("_f", ascii_lower(F.col("prefix")))
     matches = (coin_list.withColumn("_f", ascii_lower(F.col("symbol"))).join(folded, "_f")
                .groupBy("poll_ts", "prefix").agg(F.min_by("id", "pos").alias("id")))
     return spine.join(matches, ["poll_ts", "prefix"], "left")
@@ -130,8 +133,7 @@ def fundamentals_report(ids: DataFrame, details: DataFrame) -> DataFrame:
 
 def unresolved(ids: DataFrame, report: DataFrame, polls: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Watched symbols per poll without fundamentals: 'no_id' or 'no_detail'."""
-    watched = small_values(prefixes, "prefix")
-    spine = polls.select("poll_ts", F.explode(F.array(*[F.lit(p) for p in watched])).alias("coin"))
+    spine = per_poll_and_symbol(polls, prefixes, "coin")
     resolved = ids.select("poll_ts", F.col("prefix").alias("coin"), "id")
     reported = report.select("poll_ts", "coin").distinct()
     missing = spine.join(reported, ["poll_ts", "coin"], "left_anti").join(resolved, ["poll_ts", "coin"], "left")
@@ -139,6 +141,24 @@ def unresolved(ids: DataFrame, report: DataFrame, polls: DataFrame, prefixes: Da
     return missing.select("poll_ts", "coin", reason.alias("reason"))
 
 
+def daily_market_cap(bars: DataFrame, products: DataFrame, coins: DataFrame, details: DataFrame) -> DataFrame:
+    """Market capitalisation and NVT ratio of daily bars by the coin's real circulating supply.
+
+    Pair, base asset, coin id and supply are looked up one after another, each as last
+    polled by the end of the bar's day.  Bars without a supply stay, with NULLs.
+    """
+    bases = products.groupBy("symbol", "poll_ts").agg(F.max_by("base", "pos").alias("base"))
+    ids = coins.groupBy(ascii_lower(F.col("symbol")).alias("_folded"), "poll_ts").agg(F.min_by("id", "pos").alias("coin_id"))
+    supplies = details.select(F.col("request_key").alias("coin_id"), "poll_ts", "circulating_supply")
+    known = with_latest_by_day(bars.select("symbol", "interval", "day", "close", "volume"), bases, "symbol", "base")
+    known = with_latest_by_day(known.withColumn("_folded", ascii_lower(F.col("base"))), ids, "_folded", "coin_id")
+    known = with_latest_by_day(known.drop("_folded"), supplies, "coin_id", "circulating_supply")
+    supply = F.col("circulating_supply")
+    return known.select("symbol", "interval", "day", "close", "volume", "base", "coin_id", "circulating_supply",
+                        (F.col("close") * supply).alias("market_cap"),
+                        F.try_divide("volume", supply).alias("nvtratio"))
+
+
 def _versions(spark, state_dir: str) -> list[int]:
     from ..session import list_subdirs
     return sorted(int(n[2:]) for n in list_subdirs(spark, state_dir) if n.startswith("v=") and n[2:].isdigit())

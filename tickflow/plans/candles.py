@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.json import utf8_text
 from ..operators import candles, klines
 from . import common
 
@@ -24,9 +26,13 @@ def kline_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One final state per candle (symbol, interval, start) from its updates."""
-    parsed = common.parsed_klines(spark, tables_dir, ["value"])
-    return candles.final_candles(parsed)
+    """One final state per candle (symbol, interval, start) from its updates.
+
+    Landed copies of a record can't change the result, so they are not removed first.
+    """
+    records = common.raw_records(spark, tables_dir, ["value"], dedup=False)
+    payloads = records.select("partition", "offset", F.sha2("value", 256).alias("digest"), utf8_text(F.col("value")).alias("text"))
+    return candles.final_candles(klines.parse_klines(payloads, "text", ("partition", "offset", "digest")))
 
 
 def symbol_daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +40,11 @@ def symbol_daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candles.daily_ohlc(closed_candles(spark, tables_dir))
 
 
+def daily_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realised volatility and deepest fall from a peak per symbol, interval and day."""
+    return candles.daily_risk(closed_candles(spark, tables_dir))
+
+
 def candle_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and interval: candle slots with no update between first and last."""
     return candles.candle_gaps(closed_candles(spark, tables_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .. import session, tables
 from ..operators import market, watchlist
 from ..sources import responses as R
+from .candles import symbol_daily_ohlc
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +153,12 @@ def latest_spot_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.latest_spot_prices(spot_price_scan(spark, tables_dir)).select("pair", "poll_ts", "price")
 
 
+def market_cap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily market capitalisation per traded pair from the coin's polled circulating supply."""
+    resp = _responses(spark, tables_dir)
+    return market.daily_market_cap(symbol_daily_ohlc(spark, tables_dir), R.products(resp), R.coins(resp), R.coin_details(resp))
+
+
 def coin_fundamentals_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table of coin fundamentals, upserted from the polls (newer poll wins)."""
     state = os.path.join(session.run_dir(spark, "coin_fundamentals_latest"), "state")

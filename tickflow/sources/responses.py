@@ -154,7 +154,12 @@ def _map(v: Column, path: str, value_type: str) -> Column:
     return F.when(J.is_object(v, path), F.try_variant_get(v, path, f"map<string,{value_type}>"))
 
 
-def ok_responses(responses: DataFrame) -> DataFrame:
-    """Responses with status 200 and a body that is neither missing nor JSON null."""
+def is_ok() -> Column:
+    """Whether a response has status 200 and a body that is neither missing nor JSON null."""
     trimmed = F.regexp_replace(F.col("body"), r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", "")
-    return responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull() & (trimmed != "null"))
+    return F.coalesce((F.col("status_code") == 200) & (trimmed != "null"), F.lit(False))
+
+
+def ok_responses(responses: DataFrame) -> DataFrame:
+    """The usable responses."""
+    return responses.filter(is_ok())
