@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tickflow.operators.histogram import AUTO_WIDTHS, auto_width
+from tickflow.operators.histogram import AUTO_WIDTHS, Metric, auto_width, histogram
 from tickflow.plans import dashboard
 
 import bruteforce as bf
@@ -141,3 +141,37 @@ def test_prices_by_symbol_covers_every_bucket(spark, sf001, rows):
     hi = max(t for t, _ in rows)
     w = auto_width(hi - lo)
     assert len(got) == len(symbols) * (hi // w - lo // w + 1)
+
+
+def test_exact_median_of_odd_values(spark):
+    groups = [[1.0], [1.0, 2.0], [-5.0, -5.01, 0.0, 3.0], [None], [None, 7.0, 7.0], [0.0, 1e300, float("inf")],
+              [-1e-300, 1e-300, 0.0], [1.001 ** i for i in range(1000)], [4.0] * 50 + [9.0] * 50]
+    rows = [(dt.datetime(2024, 5, 6, 0, i), 1, x) for i, values in enumerate(groups) for x in values]
+    table = spark.createDataFrame(rows, "event_ts timestamp, last_trade_id long, volume double")
+    got = histogram(spark, table, [Metric("m", "median", "volume")], 60, include_empty=False).collect()
+    want = {dt.datetime(2024, 5, 6, 0, i): statistics.median(known) if (known := [x for x in values if x is not None]) else None
+            for i, values in enumerate(groups)}
+    assert len(got) == len(want) and all(bf.same(r["m"], want[r["bucket_start"]]) for r in got), (got, want)
+
+
+def test_whole_dashboard_of_a_range(spark, sf001, rows):
+    start, end = "2024-05-25T17:06:00Z", "2024-05-27T22:02:00Z"
+    low, high = (int((dt.datetime.fromisoformat(t[:-1]) - EPOCH).total_seconds()) for t in (start, end))
+    inside = [(t, e) for t, e in rows if low <= t < high]
+    got = {(r["panel"], _epoch(r["bucket_start"]), r["metric"]): r["value"]
+           for r in dashboard.dashboard_refresh(spark, sf001, start, end).collect()}
+    width = auto_width(high - low)
+    shared = len(range(low // width, (high - 1) // width + 1))
+    assert len(got) == shared * (5 + 4 + 1 + 3 + 6) + 2 * len(range(low // 600, (high - 1) // 600 + 1))
+    volumes = defaultdict(list)
+    for t, e in inside:
+        if e["volume"] is not None:
+            volumes[t // 600].append(e["volume"])
+    medians = {b: statistics.median(v) for b, v in volumes.items()}
+    for (panel, at, metric), value in got.items():
+        if panel == "panel_volume":
+            median = medians.get(at // 600)
+            share = None if median is None else median / sum(medians.values()) * 100
+            assert bf.same(value, median if metric == "median_volume" else share)
+        elif not metric.startswith("avg_"):
+            assert value in _last_candidates([(t, e) for t, e in inside if t // width == at // width], metric)

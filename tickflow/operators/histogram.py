@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import land
@@ -100,8 +100,6 @@ class Metric:
 
     def direct(self) -> Column:
         x = F.col(self.source) if self.source else None
-        if self.kind == "median":
-            return F.median(x).alias(self.name)
         if self.kind == "approx_median":
             return F.percentile_approx(x, 0.5, 10000).cast("double").alias(self.name)
         raise ValueError(self.kind)
@@ -136,6 +134,40 @@ def bucketize(reduced: DataFrame, width: int, by: tuple[str, ...], metrics: list
             .groupBy(*by, "_b").agg(*[m.merge() for m in metrics]))
 
 
+def value_range(x: Column) -> Column:
+    """Number of the narrow range (about 1 % wide) that holds a double; greater values never get a lower one."""
+    size = F.floor(F.least(F.log2(F.abs(x)) * 64, F.lit(1e6))) + 100_000
+    return (F.when(x.isNull(), -10_000_000).when(F.isnan(x), 10_000_000).when(x == 0, 0)
+            .when(x > 0, size).otherwise(-size)).cast("long")
+
+
+def exact_medians(prepared: DataFrame, width: int, by: tuple[str, ...], metric: Metric) -> DataFrame:
+    """Exact median of ``metric`` per bucket, without ever holding a bucket in one task.
+
+    Equal values are counted first.  Counts per value range then tell which range holds
+    the middle ranks, and only that range's values are sorted.
+    """
+    bucket = [*by, "_b"]
+    x = F.col(metric.source).cast("double")
+    counted = land(prepared.select(*by, bucket_index(F.col("_t"), width).alias("_b"), x.alias("_x"))
+                   .groupBy(*bucket, "_x").agg(F.count("_x").alias("_n")).withColumn("_r", value_range(F.col("_x"))),
+                   "panel_values")
+    whole = Window.partitionBy(*bucket)
+    ranges = (counted.groupBy(*bucket, "_r").agg(F.sum("_n").alias("_m"))
+              .withColumn("_upto", F.sum("_m").over(whole.orderBy("_r"))).withColumn("_total", F.sum("_m").over(whole)))
+    # The middle ranks, counted from 1; the same one twice if the number of values is odd.
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    middle = (ranges.withColumn("_low", low).withColumn("_high", high)
+              .filter((F.col("_upto") >= F.col("_low")) & (F.col("_upto") - F.col("_m") < F.col("_high"))))
+    middle = middle.select(*[F.col(c).alias(f"_m_{c}") for c in [*bucket, "_r"]], "_low", "_high",
+                           (F.col("_upto") - F.col("_m")).alias("_before"))
+    same = [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in [*bucket, "_r"]]
+    rank = F.col("_before") + F.sum("_n").over(Window.partitionBy(*bucket, "_r").orderBy("_x"))
+    found = (counted.join(middle, same).withColumn("_rank", rank)
+             .filter((F.col("_rank") >= F.col("_low")) & (F.col("_rank") - F.col("_n") < F.col("_high"))))
+    return found.groupBy(*bucket).agg((F.min("_x") * 0.5 + F.max("_x") * 0.5).alias(metric.name))
+
+
 def time_bounds(reduced: DataFrame) -> tuple:
     """(min, max) epoch seconds of the reduced table's times, as one small action."""
     row = reduced.agg(F.min(F.unix_seconds("_t")).alias("lo"), F.max(F.unix_seconds("_t")).alias("hi")).first()
@@ -178,8 +210,8 @@ def histogram(spark: SparkSession, rows: DataFrame, metrics: list[Metric], width
 
     Mergeable metrics go through the per-second reduction; that small table
     is landed once in the shared folder so the width choice, the spine
-    bounds and the buckets read it without recomputing the input.  Median metrics aggregate the
-    rows per bucket directly and need a fixed width.
+    bounds and the buckets read it without recomputing the input.  Medians are taken from the
+    rows of each bucket and need a fixed width; an exact one is computed on its own.
     """
     names = [m.name for m in metrics]
     prepared = prepare(rows, time_col, tie_col, by, metrics)
@@ -196,8 +228,11 @@ def histogram(spark: SparkSession, rows: DataFrame, metrics: list[Metric], width
         if width == "auto":
             raise ValueError("median metrics need a fixed width")
         w = int(width)
-        buckets = prepared.withColumn("_b", bucket_index(F.col("_t"), w)).groupBy(*by, "_b").agg(
-            *[m.direct() if not m.mergeable else _direct_mergeable(m) for m in metrics])
+        if [m.kind for m in metrics] == ["median"]:
+            buckets = exact_medians(prepared, w, by, metrics[0])
+        else:
+            buckets = prepared.withColumn("_b", bucket_index(F.col("_t"), w)).groupBy(*by, "_b").agg(
+                *[m.direct() if not m.mergeable else _direct_mergeable(m) for m in metrics])
         if include_empty:
             buckets = land(buckets, "panel_buckets") if checkpoint else buckets
             row = buckets.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi")).first()

@@ -30,6 +30,7 @@ ACTIVITY = [Metric("avg_volume", "avg", "volume"), Metric("avg_price_spread", "a
             last("number_of_trades")]
 RETURNS = [last("profit_margin"), last("nvtratio"), last("roi"), last("price_spread"), last("price_change"),
            last("bid_ask_spread")]
+MEDIAN_VOLUME = Metric("median_volume", "median", "volume")
 HOURLY = [Metric("updates", "count"), Metric("high_price", "max", "high_price"),
           Metric("low_price", "min", "low_price"), last("close_price")]
 
@@ -49,18 +50,47 @@ def panel(spark: SparkSession, enriched: DataFrame, metrics: list[Metric], width
     return H.histogram(spark, enriched, metrics, width, by=by, include_empty=True)
 
 
-def prices_between(spark: SparkSession, documents: DataFrame, start: str, end: str) -> DataFrame:
-    """The prices panel over ``documents`` (with ``event_date``) from ``start`` up to ``end``, RFC 3339 text in UTC."""
+def panel_between(spark: SparkSession, documents: DataFrame, metrics: list[Metric], start: str, end: str,
+                  width: int | None = None) -> DataFrame:
+    """A panel over ``documents`` (with ``event_date``) from ``start`` up to ``end``, RFC 3339 text in UTC.
+
+    Its buckets cover the range, rows or not.  Without a ``width`` the range's length decides it.
+    """
     low, high = (int(datetime.fromisoformat(t).timestamp()) for t in (start, end))
-    width = H.auto_width(max(0, high - low))
+    width = width or H.auto_width(max(0, high - low))
     first, last_bucket = low // width, (high - 1) // width
     time = F.to_timestamp("event_time", "yyyy-MM-dd'T'HH:mm:ss'Z'")
     rows = (documents.filter(F.col("event_date").between(start[:10], end[:10])).withColumn("event_ts", time)
             .filter((F.unix_seconds("event_ts") >= low) & (F.unix_seconds("event_ts") < high)))
-    found = H.histogram(spark, rows, PRICES, width, include_empty=False)
+    found = H.histogram(spark, rows, metrics, width, include_empty=False)
     buckets = spark.range(first, last_bucket + 1 if high > low else first)
-    return (buckets.select(H.bucket_start(F.col("id"), width).alias("bucket_start"))
-            .join(found, "bucket_start", "left").orderBy("bucket_start"))
+    return buckets.select(H.bucket_start(F.col("id"), width).alias("bucket_start")).join(found, "bucket_start", "left")
+
+
+def prices_between(spark: SparkSession, documents: DataFrame, start: str, end: str) -> DataFrame:
+    """The prices panel of a time range, in time order."""
+    return panel_between(spark, documents, PRICES, start, end).orderBy("bucket_start")
+
+
+def _long_form(table: DataFrame, panels: dict[str, list[str]]) -> DataFrame:
+    """One row per panel, bucket and metric from a table with a column per metric."""
+    cells = [F.struct(F.lit(panel).alias("panel"), F.lit(name).alias("metric"), F.col(name).cast("double").alias("value"))
+             for panel, names in panels.items() for name in names]
+    return table.select("bucket_start", F.inline(F.array(*cells))).select("panel", "bucket_start", "metric", "value")
+
+
+def dashboard_between(spark: SparkSession, documents: DataFrame, start: str, end: str) -> DataFrame:
+    """All six panels of a time range: ``panel, bucket_start, metric, value``.
+
+    The panels with an automatic width share it, so one pass over the documents serves them all.
+    """
+    shared = {"panel_prices": PRICES, "panel_liquidity": LIQUIDITY, "panel_liquidity_heatmap": HEATMAP,
+              "panel_activity": ACTIVITY, "panel_returns": RETURNS}
+    metrics = list(dict.fromkeys(m for group in shared.values() for m in group))
+    table = panel_between(spark, documents, metrics, start, end)
+    volume = H.share_of_total(panel_between(spark, documents, [MEDIAN_VOLUME], start, end, VOLUME_WIDTH), MEDIAN_VOLUME.name)
+    return _long_form(table, {panel: [m.name for m in group] for panel, group in shared.items()}).unionByName(
+        _long_form(volume, {"panel_volume": [MEDIAN_VOLUME.name, "share_pct"]}))
 
 
 def volume_share(spark: SparkSession, enriched: DataFrame, approximate: bool = False) -> DataFrame:

@@ -37,6 +37,12 @@ def panel_prices_range(spark: SparkSession, tables_dir: str, start: str = "2024-
     return panels.prices_between(spark, documents, start, end)
 
 
+def dashboard_refresh(spark: SparkSession, tables_dir: str, start: str = "2024-05-25T17:06:00Z",
+                      end: str = "2024-06-03T22:02:00Z") -> DataFrame:
+    """The whole dashboard for a viewer's time range: one row per panel, bucket and metric."""
+    return panels.dashboard_between(spark, streams.land_documents(spark, tables_dir), start, end)
+
+
 def panel_prices_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prices panel split by symbol, every symbol over the bucket range of all rows."""
     panel = _panel(spark, tables_dir, panels.PRICES, ("symbol",))
