@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import exact_dedup, language_id, near_dedup, packing, personal_data
@@ -22,14 +22,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return predicted.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
+def document_key(digest: Column) -> Column:
+    """Names a document by its id, if it has one, and the digest of its text."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(exact_dedup.dedup_exact(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of equal texts, and of repeated rows one."""
+    kept = exact_dedup.dedup_exact(docs).where("kept").select(document_key(F.col("text_sha256")).alias("_document"))
+    digest = F.sha2(exact_dedup.normalized(F.col("text")), 256)
+    return (docs.withColumn("_document", document_key(digest)).join(kept, "_document", "left_semi")
+            .dropDuplicates(["_document"]).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicate texts."""
-    return docs.join(near_dedup.near_classes(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each class of near-duplicate texts; documents without an id stay."""
+    return docs.join(near_dedup.near_classes(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

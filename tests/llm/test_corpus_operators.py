@@ -105,6 +105,8 @@ def test_exact_copies(docs, empty):
     assert len(rows) == len(ODD)
     assert tuple(rows[8])[1:4] == (9, 2, False) and tuple(rows[9])[1:4] == (9, 2, True)
     assert tuple(rows[0])[1:4] == (1, 2, False) and rows[1]["text_sha256"] == hashlib.sha256(b"").hexdigest()
+    again = exact_dedup.dedup_exact(docs.union(docs.where("doc_id = 8"))).where("doc_id = 8").collect()
+    assert [tuple(r)[1:4] for r in again] == [(9, 2, False)]
     assert exact_dedup.dedup_exact(empty).count() == 0
 
 

@@ -4,17 +4,18 @@ import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_and_columns(spark):
-    # Made-up documents: a copy, a near copy, an address, and texts without a letter.
+    # Made-up documents: a copy, a near copy, an address, texts without a letter, a repeated row and a missing id.
     base = " ".join(f"word{i % 37} other{i}" for i in range(150))
     rows = [(1, base, "en"), (2, base.upper(), "en"), (3, base + " more", "en"), (4, "write to a.b@example.com today", "en"),
-            (5, None, None), (6, "12 34", "en")]
+            (5, None, None), (6, "12 34", "en"),
+            (4, "write to a.b@example.com today", "en"), (None, "a text whose id got lost", "en")]
     docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t, lang in rows],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     columns, left = docs.columns, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.land(stage(spark, docs, ""), name)
         assert docs.columns == columns
-        left.append(sorted(r["doc_id"] for r in docs.collect()))
-    assert left == [[1, 2, 3, 4], [2, 3, 4], [2, 4], [2, 4]]
+        left.append(sorted(r["doc_id"] or 0 for r in docs.collect()))
+    assert left == [[0, 1, 2, 3, 4, 4], [0, 2, 3, 4], [0, 2, 4], [0, 2, 4]]
     assert docs.where("doc_id = 4").first()["text"] == "write to [EMAIL] today"
     assert corpus_pipeline.pack_sequences(spark, docs, "").select("sequence_id").distinct().count() == 1

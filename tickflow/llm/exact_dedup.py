@@ -47,11 +47,14 @@ def ambiguous_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def document_recipes(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_sha256, recipe``: equal recipes mean equal texts, and the other way round."""
+    """``doc_id, text_sha256, recipe``: equal recipes mean equal texts, and the other way round.
+
+    Chunks are collected as a set, since their positions tell them apart and a repeated row must not list them twice.
+    """
     chunks = text_chunks(docs)
     named = chunks.join(ambiguous_chunks(chunks), ["fingerprint", "chunk"], "left")
     part = F.when(F.col("pos").isNotNull(), F.struct("pos", "fingerprint", F.coalesce("variant", F.lit(0)).alias("variant")))
-    return named.groupBy("doc_id", "text_sha256").agg(F.array_sort(F.collect_list(part)).alias("recipe"))
+    return named.groupBy("doc_id", "text_sha256").agg(F.array_sort(F.collect_set(part)).alias("recipe"))
 
 
 def dedup_exact(docs: DataFrame) -> DataFrame:
@@ -59,13 +62,14 @@ def dedup_exact(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every document.
     Texts are equal when identical after lower-casing A-Z only; null counts as empty.
-    A row repeated with the same id is one document.  Other columns are dropped, and
-    an empty table gives an empty result.
+    A row repeated with the same id is one document.  A document without an id stays
+    only if no equal text has one.  Other columns are dropped, and an empty table gives
+    an empty result.
     """
     recipes = land(document_recipes(docs), "recipes")
     groups = recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
