@@ -36,6 +36,28 @@ def with_latest_by_day(rows: DataFrame, polled: DataFrame, key: str, value: str)
     return both.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).filter("_asked").drop("_asked")
 
 
+def with_latest_before(asked: DataFrame, known: DataFrame, key: str, time: str, value: str,
+                       span: int = 3_600_000) -> DataFrame:
+    """``asked`` plus ``known_time`` and ``value``: from the row of ``known`` with its ``key`` and the greatest ``time`` up to its own.
+
+    ``known`` holds one row per key and time, a number.  Its rows are sorted within one
+    ``span`` only, and one row per key and span carries over into later spans, so no task
+    sorts all rows of a frequent key.  Both columns are NULL if nothing was known by then.
+    """
+    in_span = F.floor(F.col(time) / span).alias("_span")
+    found = F.struct(F.col(time).alias("time"), F.col(value).alias("value"))
+    both = (asked.withColumn("_asked", F.lit(True))
+            .unionByName(known.select(key, time, found.alias("_found")), allowMissingColumns=True).withColumn("_span", in_span))
+    so_far = Window.partitionBy(key, "_span").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = both.withColumn("_found", F.max("_found").over(so_far)).filter("_asked")
+    ends = known.groupBy(key, in_span).agg(F.max(time).alias("_end"), F.max_by(value, time).alias("_value"))
+    ends = ends.select(key, "_span", F.struct(F.col("_end").alias("time"), F.col("_value").alias("value")).alias("_carried"))
+    earlier = Window.partitionBy(key).orderBy("_span").rangeBetween(Window.unboundedPreceding, -1)
+    joined = (inside.unionByName(ends, allowMissingColumns=True)
+              .withColumn("_found", F.coalesce("_found", F.max("_carried").over(earlier))).filter("_asked"))
+    return joined.select(*asked.columns, F.col("_found.time").alias("known_time"), F.col("_found.value").alias(value))
+
+
 def ascii_lower(col: Column) -> Column:
     """Lower-case ASCII letters only (other characters unchanged)."""
     return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import ascii_lower, with_latest_by_day
+from ..functions.numbers import to_double
+from ..session import land
+from .joins import ascii_lower, with_latest_before, with_latest_by_day
 
 SNAPSHOT_COLUMNS = ["weighted_avg_price", "volume", "last_price", "market_cap", "nvt_ratio",
                     "last_funding_rate", "last_open_interest"]
@@ -159,6 +161,27 @@ def daily_market_cap(bars: DataFrame, products: DataFrame, coins: DataFrame, det
                         F.try_divide("volume", supply).alias("nvtratio"))
 
 
+def feed_check(tickers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every whole-market ticker with the feed's latest price at its close time, that price's age and the deviation.
+
+    ``parsed`` holds kline wire columns.  Updates count by event time; of several at one
+    time the one with the last trade id counts, so re-sent updates change nothing.
+    """
+    lists = F.col("request_key").isNull() & F.col("symbol").isNotNull()
+    asked = (tickers.filter(lists & F.col("last_price").isNotNull() & F.col("close_time").isNotNull())
+             .select("poll_ts", "pos", "symbol", "last_price", F.col("close_time").alias("ms")))
+    price = to_double(F.col("k_close"))
+    updates = (parsed.filter((F.col("evt") == "kline") & F.col("k_sym").isNotNull() & F.col("evt_ms").isNotNull()
+                             & (F.abs(price) < float("inf")))
+               .groupBy(F.col("k_sym").alias("symbol"), F.col("evt_ms").alias("ms"))
+               .agg(F.max_by(price, F.coalesce("k_last_id", F.lit(-2 ** 63))).alias("feed_price")))
+    matched = with_latest_before(asked, land(updates, "feed_prices"), "symbol", "ms", "feed_price")
+    age = (F.col("ms").cast("double") - F.col("known_time").cast("double")) / 1000
+    deviation = F.try_divide(F.col("last_price") - F.col("feed_price"), F.col("feed_price")) * 100
+    return matched.select("poll_ts", "pos", "symbol", "last_price", "feed_price", age.alias("age_seconds"),
+                          deviation.alias("deviation_pct"))
+
+
 def _versions(spark, state_dir: str) -> list[int]:
     from ..session import list_subdirs
     return sorted(int(n[2:]) for n in list_subdirs(spark, state_dir) if n.startswith("v=") and n[2:].isdigit())

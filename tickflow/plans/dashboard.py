@@ -10,15 +10,21 @@ from ..operators.histogram import Metric
 from . import common, streams
 
 
-def _rows(spark: SparkSession, tables_dir: str, metrics: list[Metric]) -> DataFrame:
-    """Enriched rows with a known event time, de-duplicated only when the metrics need it."""
-    dedup = panels.needs_distinct_rows(metrics)
-    rows = common.enriched_klines(spark, tables_dir, dedup=dedup, event_ts=True)
-    return rows.filter(F.col("event_ts").isNotNull())
+def _rows(spark: SparkSession, tables_dir: str, metrics: list[Metric], by: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched rows with a known event time.
+
+    Landed copies are dropped only when the metrics need it, and after parsing, so that
+    the columns of the panel are shuffled and not the payloads.
+    """
+    rows = common.enriched_klines(spark, tables_dir, dedup=False, event_ts=True).filter(F.col("event_ts").isNotNull())
+    if not panels.needs_distinct_rows(metrics):
+        return rows
+    used = dict.fromkeys(["partition", "offset", "event_ts", "last_trade_id", *by, *[m.source for m in metrics if m.source]])
+    return rows.select(*used).dropDuplicates(["partition", "offset"])
 
 
 def _panel(spark, tables_dir, metrics, by=()):
-    return panels.panel(spark, _rows(spark, tables_dir, metrics), metrics, "auto", by)
+    return panels.panel(spark, _rows(spark, tables_dir, metrics, by), metrics, "auto", by)
 
 
 def panel_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,4 +89,4 @@ def panel_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_histogram(spark: SparkSession, tables_dir: str, width_seconds: int = 3600) -> DataFrame:
     """Hourly update count, highest high, lowest low and latest close per symbol."""
-    return panels.hourly_histogram(spark, _rows(spark, tables_dir, panels.HOURLY), ("symbol",), width_seconds)
+    return panels.hourly_histogram(spark, _rows(spark, tables_dir, panels.HOURLY, ("symbol",)), ("symbol",), width_seconds)

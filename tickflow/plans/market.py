@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .. import session, tables
 from ..operators import market, watchlist
 from ..sources import responses as R
+from . import common
 from .candles import symbol_daily_ohlc
 
 
@@ -159,6 +160,11 @@ def market_cap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.daily_market_cap(symbol_daily_ohlc(spark, tables_dir), R.products(resp), R.coins(resp), R.coin_details(resp))
 
 
+def feed_ticker_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live feed against the polled market: the feed's price at each ticker's time, its age and the deviation."""
+    return market.feed_check(ticker_scan(spark, tables_dir), common.parsed_klines(spark, tables_dir, dedup=False))
+
+
 def coin_fundamentals_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state table of coin fundamentals, upserted from the polls (newer poll wins)."""
     state = os.path.join(session.run_dir(spark, "coin_fundamentals_latest"), "state")

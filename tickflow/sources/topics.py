@@ -26,6 +26,7 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampType()),
+    T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
 ])
 
 
@@ -36,7 +37,8 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
 
     With ``servers`` the records come from a Kafka subscription (``topics`` is
     a comma-separated list); otherwise from landed Parquet envelopes at
-    ``path``.  Both give the same envelope columns.
+    ``path``.  Both give the same envelope columns, headers included; a column that
+    landed envelopes lack is NULL.
     """
     if servers:
         reader = spark.readStream if streaming else spark.read
@@ -44,6 +46,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topics)
               .option("startingOffsets", starting)
+              .option("includeHeaders", "true")
               .load())
         return df.select(*ENVELOPE_SCHEMA.fieldNames())
     if streaming:
@@ -51,7 +54,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
