@@ -26,3 +26,8 @@ def test_csv_archive_round_trips_values(spark, sf0001):
     assert archived.count() == decoded.count()
     valid = decoded.filter("valid_utf8").select("text")
     assert valid.exceptAll(archived.filter("value IS NOT NULL")).count() == 0
+
+
+def test_console_reports_every_row(spark, odd):
+    batches = streams.console_sink(spark, odd).collect()
+    assert sum(r["rows"] for r in batches) == spark.read.parquet(f"{odd}/kline_messages.parquet").count()

@@ -182,15 +182,18 @@ def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print appended decoded kline rows to the console; returns the rows printed
-    per micro-batch (from the query's progress)."""
+    """Print the first decoded rows of each micro-batch to the console for inspection;
+    returns how many rows every micro-batch brought."""
     out = session.run_dir(spark, "console_sink")
     source = stream_table(spark, tables_dir, tables.KLINE_MESSAGES)
     rows = source.select("topic", "partition", "offset", F.try_validate_utf8(F.col("value").cast("string")).alias("text"))
-    query = drain(rows.writeStream.format("console").outputMode("append").option("truncate", "true")
-                  .option("checkpointLocation", os.path.join(out, "checkpoint")))
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, rows long")
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        archive.show_batch(batch, batch_id)
+        batch.agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{out}/printed/batch_id={batch_id}")
+
+    drain(rows.writeStream.foreachBatch(show).option("checkpointLocation", os.path.join(out, "checkpoint")))
+    return spark.read.parquet(f"{out}/printed").select(F.col("batch_id").cast("long").alias("batch_id"), "rows")
 
 
 def _hourly_stream(spark: SparkSession, tables_dir: str, watermark: str | None) -> DataFrame:
