@@ -135,6 +135,23 @@ def test_near_copies_against_all_pairs(spark, docs, empty):
     assert near_dedup.near_classes(empty).count() == 0
 
 
+def near_pairs_on_a_template(pairs):
+    """Texts alike at 0.75 for a passage that all share; texts 2i and 2i + 1 are alike at 0.84."""
+    word = iter(range(10**7))
+    own = lambda n: [f"w{next(word)}" for _ in range(n)]
+    passage, texts = own(324), []
+    for _ in range(pairs):
+        common = own(16)
+        texts += [" ".join(passage + common + own(24)) for _ in range(2)]
+    return list(enumerate(texts))
+
+
+def test_near_copies_among_texts_with_a_shared_passage(spark):
+    table = spark.createDataFrame(near_pairs_on_a_template(200), "doc_id long, text string")
+    rows = by_id(near_dedup.near_classes(table))
+    assert [rows[i]["class_id"] for i in range(400)] == [i - i % 2 for i in range(400)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in components.connected_components(links).collect()}

@@ -3,10 +3,12 @@
 Each text becomes a vector of five-word shingles weighted by TF-IDF.  Improved
 consistent weighted sampling draws samples from it that agree between two texts as
 often as their weighted Jaccard similarity says.  Texts that share all samples of a
-band meet in a bucket.  A bucket of ``n`` texts yields a maximum spanning forest of
-its likely pairs, at most ``n - 1`` of them, because that forest has the same groups
-as all pairs together at any threshold.  Its pairs are verified by their exact
-weighted Jaccard similarity, and connected pairs form the classes.
+band meet in a bucket.  A bucket of ``n`` texts first yields a maximum spanning forest
+of its likely pairs, at most ``n - 1`` of them, which are verified by their exact
+weighted Jaccard similarity.  That joins most near copies at little cost, but samples
+only estimate: a text may have been paired with the wrong partner.  So every likely
+pair that is still in different groups is then compared exactly as well, and connected
+pairs form the classes.
 """
 
 from __future__ import annotations
@@ -165,6 +167,11 @@ def sample_documents(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         sample, f"doc_id {id_type}, digest binary, samples binary, bands array<long>")
 
 
+def likely_share(similarity: float) -> float:
+    """Share of agreeing samples that nearly all pairs at ``similarity`` reach."""
+    return similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
+
+
 def spanning_forest(samples: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Pairs of rows that join as many rows as all pairs agreeing in a share of at least ``least`` would.
 
@@ -199,7 +206,7 @@ def candidate_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
     rows = (keys.join(shared, ["band", "key"]).join(texts.select("doc_id", "samples"), "doc_id")
             .withColumn("part", F.pmod(F.xxhash64("doc_id", "band"), parts))
             .repartition("band", "key", "part").sortWithinPartitions("band", "key", "part"))
-    least = similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
+    least = likely_share(similarity)
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def bucket_pairs(bucket: pa.Table):
@@ -252,6 +259,86 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similar
     return both.mapInArrow(verify, pairs.schema)
 
 
+def open_pairs(block: pa.Table, least: float) -> np.ndarray:
+    """Square matrix, upper half: likely pairs of rows in different groups."""
+    samples = np.frombuffer(b"".join(block.column("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES)
+    group = block.column("group").to_numpy()
+    agree = np.zeros((len(group), len(group)), np.uint8)
+    for column in samples.T:
+        agree += column[:, None] == column
+    return np.triu((agree >= least * SAMPLES) & (group[:, None] != group), 1)
+
+
+def exact_links(likely: np.ndarray, group: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]],
+                similarity: float) -> list[tuple[int, int]]:
+    """Pairs of rows that join the same groups as all ``likely`` pairs whose vectors reach ``similarity``."""
+    group, links = group.copy(), []
+    sizes = [hashes.size for hashes, _ in found]
+    names, codes = np.unique(np.concatenate([hashes for hashes, _ in found]), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    totals = np.array([weights.sum() for _, weights in found])
+    mine = np.zeros(names.size)
+    for row in np.flatnonzero(likely.any(axis=1)):
+        others = np.flatnonzero(likely[row] & (group != group[row]))
+        mine[codes[row]] = found[row][1]
+        for first in range(0, others.size, 256):
+            some = others[first:first + 256]
+            starts = np.cumsum([0, *(sizes[i] for i in some[:-1])])
+            smaller = np.minimum(mine[np.concatenate([codes[i] for i in some])], np.concatenate([found[i][1] for i in some]))
+            both = np.add.reduceat(smaller, starts)
+            for other in some[both >= similarity * (totals[row] + totals[some] - both)]:
+                if group[other] != group[row]:
+                    links.append((row, other))
+                    group[group == group[other]] = group[row]
+        mine[codes[row]] = 0
+    return links
+
+
+def remaining_links(texts: DataFrame, links: DataFrame, docs: DataFrame, weights: np.ndarray,
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """``a, b`` of similar texts that meet in a bucket but that ``links`` leave in different groups.
+
+    Samples tell which texts of a bucket have a likely partner in another group; only
+    their texts are fetched to compare every such pair.
+    """
+    groups = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
+    grouped = land(texts.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id").cast("long")), "groups")
+    keys = grouped.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
+    # The only pair of a bucket of two has been judged already.
+    mixed = (keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("one"), F.max("group").alias("other"))
+             .where("n > 2 and one != other").select("band", "key", F.ceil(F.col("n") / PART_ROWS).alias("parts")))
+    block = ["band", "key", "part"]
+    rows = (keys.drop("group").join(mixed, ["band", "key"]).join(grouped, "doc_id")
+            .withColumn("part", F.pmod(F.xxhash64("doc_id", "band"), "parts"))
+            .select("doc_id", "group", "samples", F.col("band").cast("long").alias("band"), "key", "part"))
+    least = likely_share(similarity)
+
+    def still_open(table: pa.Table) -> list[pa.Table]:
+        likely = open_pairs(table, least)
+        return [table.filter(pa.array(likely.any(axis=0) | likely.any(axis=1)))]
+
+    def choose(batches):
+        for tables in each_group(batches, block, still_open):
+            if tables:
+                yield from pa.concat_tables(tables).to_batches()
+
+    def compare(table: pa.Table) -> list[tuple]:
+        ids, group = table.column("doc_id").to_numpy(), table.column("group").to_numpy()
+        found = [v for _, some in text_groups(table.column("text").to_pylist()) for v in vectors(some, weights)]
+        return [(ids[i], ids[j]) for i, j in exact_links(open_pairs(table, least), group, found, similarity)]
+
+    def link(batches):
+        for pairs in each_group(batches, block, compare):
+            pairs = np.sort(np.array(pairs, np.int64).reshape(-1, 2), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    chosen = land(rows.repartition(*block).sortWithinPartitions(*block).mapInArrow(choose, rows.schema), "open")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    whole = chosen.join(docs.select("doc_id", "text"), "doc_id").repartition(*block).sortWithinPartitions(*block)
+    return whole.mapInArrow(link, "a long, b long").distinct().select(
+        F.col("a").cast(id_type).alias("a"), F.col("b").cast(id_type).alias("b"))
+
+
 def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate texts in ``docs`` (integer ``doc_id``, ``text``).
 
@@ -269,7 +356,8 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts = sampled.join(members.where("doc_id = first_id"), "doc_id").select("doc_id", "samples", "bands")
     pairs = land(candidate_pairs(texts, similarity), "candidates")
     links = land(verify_pairs(pairs, docs, weights, similarity), "verified")
-    found = connected_components(links)
+    rest = land(remaining_links(texts, links, docs, weights, similarity), "remaining")
+    found = connected_components(links.union(rest))
     classes = (docs.select("doc_id").distinct().join(members, "doc_id", "left")
                .withColumn("first_id", F.coalesce("first_id", "doc_id"))
                .join(found.select(F.col("id").alias("first_id"), "component"), "first_id", "left")
