@@ -152,6 +152,13 @@ def test_near_copies_among_texts_with_a_shared_passage(spark):
     assert [rows[i]["class_id"] for i in range(400)] == [i - i % 2 for i in range(400)]
 
 
+def test_near_copies_in_different_parts_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_ROWS", 8)
+    table = spark.createDataFrame(near_pairs_on_a_template(100), "doc_id long, text string")
+    rows = by_id(near_dedup.near_classes(table))
+    assert [rows[i]["class_id"] for i in range(200)] == [i - i % 2 for i in range(200)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 100), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in components.connected_components(links).collect()}

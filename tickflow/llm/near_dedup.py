@@ -198,7 +198,8 @@ def candidate_pairs(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """``a, b`` (a < b) of different texts that the samples call likely, from ``doc_id, samples, bands``.
 
     Buckets over ``PART_ROWS`` texts are dealt into random parts, another deal in every
-    band, and all their texts are also paired with one common text.
+    band, and all their texts are also paired with one common text.  Pairs across parts
+    are left to ``remaining_links``.
     """
     keys = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
@@ -260,13 +261,25 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similar
 
 
 def open_pairs(block: pa.Table, least: float) -> np.ndarray:
-    """Square matrix, upper half: likely pairs of rows in different groups."""
+    """Square matrix, upper half: likely pairs of rows in different groups that this block has to compare.
+
+    A pair belongs to the first band in which it meets, and there to the block of its two parts.
+    """
     samples = np.frombuffer(b"".join(block.column("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES)
-    group = block.column("group").to_numpy()
+    bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    group, part = block.column("group").to_numpy(), block.column("part").to_numpy()
+    band, low, high = (block.column(c)[0].as_py() for c in ("band", "low", "high"))
     agree = np.zeros((len(group), len(group)), np.uint8)
     for column in samples.T:
         agree += column[:, None] == column
-    return np.triu((agree >= least * SAMPLES) & (group[:, None] != group), 1)
+    likely = np.triu((agree >= least * SAMPLES) & (group[:, None] != group), 1)
+    if low != high:
+        likely &= part[:, None] != part
+    i, j = np.nonzero(likely)
+    for first in range(0, i.size, 100_000):
+        a, b = i[first:first + 100_000], j[first:first + 100_000]
+        likely[a, b] = (bands[a] == bands[b]).argmax(axis=1) == band
+    return likely
 
 
 def exact_links(likely: np.ndarray, group: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]],
@@ -299,7 +312,8 @@ def remaining_links(texts: DataFrame, links: DataFrame, docs: DataFrame, weights
     """``a, b`` of similar texts that meet in a bucket but that ``links`` leave in different groups.
 
     Samples tell which texts of a bucket have a likely partner in another group; only
-    their texts are fetched to compare every such pair.
+    their texts are fetched to compare every such pair.  Buckets over ``PART_ROWS`` texts are
+    compared part by part, every pair of parts in a block of its own.
     """
     groups = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("group"))
     grouped = land(texts.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id").cast("long")), "groups")
@@ -307,10 +321,12 @@ def remaining_links(texts: DataFrame, links: DataFrame, docs: DataFrame, weights
     # The only pair of a bucket of two has been judged already.
     mixed = (keys.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("one"), F.max("group").alias("other"))
              .where("n > 2 and one != other").select("band", "key", F.ceil(F.col("n") / PART_ROWS).alias("parts")))
-    block = ["band", "key", "part"]
+    block = ["band", "key", "low", "high"]
     rows = (keys.drop("group").join(mixed, ["band", "key"]).join(grouped, "doc_id")
             .withColumn("part", F.pmod(F.xxhash64("doc_id", "band"), "parts"))
-            .select("doc_id", "group", "samples", F.col("band").cast("long").alias("band"), "key", "part"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("doc_id", "group", "samples", "bands", F.col("band").cast("long").alias("band"), "key", "part",
+                    F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")))
     least = likely_share(similarity)
 
     def still_open(table: pa.Table) -> list[pa.Table]:
