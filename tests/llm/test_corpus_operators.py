@@ -6,6 +6,7 @@ All names, numbers and addresses are made up for these tests.
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -190,6 +191,24 @@ def test_personal_data_patterns_and_masking(spark, docs):
     assert personal_data.learn_tagger(docs) is None
 
 
+def test_long_addresses_lie_whole_in_a_window():
+    class MarksWordsWithAtSign:
+        def decode(self, chars):
+            tags = np.zeros(chars.shape, np.int8)
+            for column, codes in enumerate(chars.T):
+                for m in re.finditer(r"\S*@\S*", "".join(map(chr, codes))):
+                    tags[m.start():m.end(), column] = 2
+                    tags[m.start(), column] = 1
+            return tags
+
+    # Made-up addresses.
+    for address in ("christopher.johnson[@]example.com", "x" * 64 + "(@)example.com", "ann[@]" + "long-name." * 20 + "example.com"):
+        for before in ("word " * 40, "word " * 40 + "room 12 34 56 78 90 12 34 ", ""):
+            text = before + address + " and more" * 40
+            found = personal_data.find_spans([text], MarksWordsWithAtSign())[0][1]
+            assert found == [("email", len(before), len(before) + len(address))]
+
+
 def test_tagger_learns_other_notations():
     rng = random.Random(8)
     phone = lambda: f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"

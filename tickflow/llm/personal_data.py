@@ -4,7 +4,8 @@ Strict patterns find the standard notations.  A character tagger, trained on the
 spans that the patterns find in a sample of the corpus and on other ways of writing
 them, adds what the patterns miss, such as phone numbers without a country code.
 It reads overlapping windows around every digit and at sign of a text, since no
-span lacks both; the windows' spans are then reconciled over the whole text.
+span lacks both; the windows' spans are then reconciled over the whole text.  At signs
+get wider windows, which hold the longest address whole.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 WINDOW, STEP, CONTEXT = 64, 32, 12
+# The longest local part and domain of an address, with room for other notations; at signs this close share a window.
+LOCAL, DOMAIN, SHARED = 64 + 8, 253 + 8, 51
+SIGN_WINDOW = LOCAL + SHARED + DOMAIN
 SAMPLE_DOCUMENTS = 2000  # documents with spans that the tagger learns from, at most
 OTHER = 0
 
@@ -152,29 +156,40 @@ def window_starts(text: str) -> list[int]:
     return starts
 
 
+def sign_window_starts(text: str) -> list[int]:
+    """Starts of windows of ``SIGN_WINDOW`` characters that hold the longest address around every at sign."""
+    starts, at = [], text.find("@")
+    while at >= 0:
+        starts.append(max(at - LOCAL, 0))
+        at = text.find("@", at + SHARED)
+    return starts
+
+
 def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 1024) -> list[list[Span]]:
     """Spans that the tagger finds in each text.
 
     A span cut by a window's edge gives way to the neighbour that holds it whole; of
     overlapping ones the longest stays.
     """
-    places = [(row, start) for row, text in enumerate(texts) for start in window_starts(text)]
     found: list[set[Span]] = [set() for _ in texts]
-    for first in range(0, len(places), batch):
-        some = places[first:first + batch]
-        chars = np.stack([char_codes(texts[row][start:start + WINDOW].ljust(WINDOW)) for row, start in some], axis=1)
-        tags = tagger.decode(chars)
-        for column in np.flatnonzero((tags != OTHER).any(axis=0)):
-            row, start = some[column]
-            marks = tags[:, column]
-            begins = [i for i in np.flatnonzero(marks) if marks[i] % 2 or i == 0 or (marks[i - 1] + 1) // 2 != (marks[i] + 1) // 2]
-            for i in begins:
-                kind, end = (marks[i] + 1) // 2, i + 1
-                while end < WINDOW and marks[end] == 2 * kind:
-                    end += 1
-                cut = i == 0 and start > 0 or end == WINDOW and start + end < len(texts[row])
-                if not cut:
-                    found[row].add((KINDS[kind - 1], start + int(i), min(start + int(end), len(texts[row]))))
+    for width, starts in ((WINDOW, window_starts), (SIGN_WINDOW, sign_window_starts)):
+        places = [(row, start) for row, text in enumerate(texts) for start in starts(text)]
+        size = batch * WINDOW // width
+        for first in range(0, len(places), size):
+            some = places[first:first + size]
+            chars = np.stack([char_codes(texts[row][start:start + width].ljust(width)) for row, start in some], axis=1)
+            tags = tagger.decode(chars)
+            for column in np.flatnonzero((tags != OTHER).any(axis=0)):
+                row, start = some[column]
+                marks = tags[:, column]
+                begins = [i for i in np.flatnonzero(marks) if marks[i] % 2 or i == 0 or (marks[i - 1] + 1) // 2 != (marks[i] + 1) // 2]
+                for i in begins:
+                    kind, end = (marks[i] + 1) // 2, i + 1
+                    while end < width and marks[end] == 2 * kind:
+                        end += 1
+                    cut = i == 0 and start > 0 or end == width and start + end < len(texts[row])
+                    if not cut:
+                        found[row].add((KINDS[kind - 1], start + int(i), min(start + int(end), len(texts[row]))))
     return [apart(sorted(spans, key=lambda s: (s[1] - s[2], s[1], s[0])), []) for spans in found]
 
 
