@@ -240,6 +240,15 @@ def test_languages_held_out(spark, sf001, docs):
     assert [odd[i]["lang_pred"] for i in range(4)] == ["und", "und", "und", "en"]
 
 
+def test_words_outside_the_vocabulary_score_by_their_counts(spark):
+    table = spark.createDataFrame([(1, "the " * 50 + "often " * 30 + "never " * 3)], "doc_id long, text string")
+    vocabulary = masked_lm.learn_vocabulary(table, 1)
+    texts = spark.createDataFrame([(1, "often"), (2, "never"), (3, "other")], "doc_id long, text string")
+    rows = by_id(masked_lm.score_documents(texts, vocabulary, masked_lm.WindowNetwork(vocabulary.start)))
+    often, never, other = (rows[i]["log_likelihood"] for i in (1, 2, 3))
+    assert often - never == pytest.approx(np.log(10)) and other < never
+
+
 def test_scores_prefer_the_corpus_own_order(spark, sf001, docs, empty):
     table = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'")
     vocabulary = masked_lm.learn_vocabulary(table)

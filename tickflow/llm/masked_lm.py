@@ -3,8 +3,9 @@
 The network predicts every token of a text from the two tokens on either side.  The
 logarithms of these probabilities add up to the document's score.  Frequent words
 are predicted themselves and all others as a band of similar frequency, in which a
-word has its share of the corpus counts; a word outside the vocabulary is spelled
-out.  Counts cover all documents.  Training is data-parallel: each task fits the
+word has its share of the corpus counts.  Words outside the vocabulary form one more
+band; their counts stay in a table that is joined to the scored words.  Only a word
+that was never counted is spelled out.  Counts cover all documents.  Training is data-parallel: each task fits the
 network to every ``STRIDE``-th token of its documents, and the weights are averaged.
 """
 
@@ -34,9 +35,10 @@ LETTER_COST = math.log(40)  # of spelling an unknown word, per character and for
 
 
 class Vocabulary:
-    """Class and share within it of the most frequent words."""
+    """Class and share within it of the most frequent words; ``rare`` (``word, n``) has all others, ``rest`` in total."""
 
-    def __init__(self, counted: list[tuple[str, int]], rest: int):
+    def __init__(self, counted: list[tuple[str, int]], rest: int, rare: DataFrame):
+        self.rest, self.rare = rest, rare
         self.index = {word: i for i, (word, _) in enumerate(counted)}
         counts = np.array([n for _, n in counted], float)
         classes = np.arange(counts.size)
@@ -47,19 +49,26 @@ class Vocabulary:
         self.shares = np.log(np.append(counts / totals[classes], 1.0))
         self.start = np.log((np.append(totals[:UNKNOWN], [rest, 0]) + 1) / (totals.sum() + rest + CLASSES))
 
-    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"rare": None}  # tasks can't use a table
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[str]]]:
         """Classes of all tokens in a line with two edges between texts, the tokens' places in it, their own
-        log-shares within their classes, and each text's borders."""
+        log-shares within their classes, each text's borders, and each text's words outside the vocabulary,
+        whose log-share is still 0."""
         words = split_words([t.lower() for t in texts], BARE)
         known = np.fromiter((self.index.get(w, -1) for w in words.vocabulary), np.int64, len(words.vocabulary))
-        own = self.shares[known] - np.where(known < 0, [LETTER_COST * (len(w) + 1) for w in words.vocabulary], 0)
+        own = self.shares[known]
         gaps = np.repeat(2 * np.arange(1, len(texts) + 1), np.diff(words.rows))
         line = np.full(words.codes.size + 2 * len(texts) + 2, EDGE)
         places = np.arange(words.codes.size) + gaps
         if words.codes.size:
             line[places] = self.classes[known][words.codes]
             own = own[words.codes]
-        return line, places, np.asarray(own, float), words.rows
+        outside = np.flatnonzero(known[words.codes] < 0) if words.codes.size else np.zeros(0, np.int64)
+        names = [words.vocabulary[c] for c in words.codes[outside]]
+        cuts = np.searchsorted(outside, words.rows)
+        return line, places, np.asarray(own, float), words.rows, [names[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -81,7 +90,11 @@ def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     counts = land(count_words(docs), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
-    return Vocabulary(top, total - sum(n for _, n in top))
+    rare = counts.limit(0)
+    if len(top) == size:
+        word, n = top[-1]
+        rare = counts.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+    return Vocabulary(top, total - sum(n for _, n in top), rare)
 
 
 class WindowNetwork:
@@ -135,7 +148,7 @@ def learn_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
         tokens = 0
         for batch in batches:
             for _, group in text_groups(batch.column("text").to_pylist()):
-                line, places, _, _ = vocabulary.read(group)
+                line, places, *_ = vocabulary.read(group)
                 chosen = np.random.default_rng(tokens).permutation(places[::STRIDE])
                 network.train(line, chosen)
                 tokens += chosen.size
@@ -162,9 +175,10 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
 
     def score(batches):
         for batch in batches:
-            counts, sums = [], []
+            counts, sums, outside = [], [], []
             for _, group in text_groups(batch.column("text").to_pylist()):
-                line, places, own, rows = vocabulary.read(group)
+                line, places, own, rows, rare = vocabulary.read(group)
+                outside += rare
                 logs = own.copy()
                 for first in range(0, places.size, BLOCK):
                     some = places[first:first + BLOCK]
@@ -174,14 +188,20 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                 sums.append(np.where(counts[-1] > 0, total[rows[1:]] - total[rows[:-1]], 0.0))
             counts = np.concatenate(counts) if counts else np.zeros(0, np.int64)
             sums = np.concatenate(sums) if sums else np.zeros(0)
-            means = pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), pa.array(sums), means],
-                ["doc_id", "n_tokens", "log_likelihood", "mean_log_likelihood"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(counts), pa.array(sums), pa.array(outside, pa.list_(pa.string()))],
+                ["row", "doc_id", "n_tokens", "known", "outside"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {id_type}, n_tokens long, log_likelihood double, mean_log_likelihood double")
+    scored = land(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, f"row long, doc_id {id_type}, n_tokens long, known double, outside array<string>"), "scores")
+    share = F.coalesce(F.log("n") - math.log(max(vocabulary.rest, 1)), -LETTER_COST * (F.length("word") + 1))
+    others = (scored.select("row", F.explode("outside").alias("word")).join(vocabulary.rare, "word", "left")
+              .groupBy("row").agg(F.sum(share).alias("others")))
+    total = F.col("known") + F.coalesce("others", F.lit(0.0))
+    return scored.drop("outside").join(others, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"),
+        F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_likelihood"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
