@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import to_double
 from ..functions.times import ms_to_timestamp
+from .klines import compiled_apart
 
 # Seconds per unit of an interval label such as 1m, 15m, 1h or 1d.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
@@ -29,7 +30,7 @@ def final_candles(parsed: DataFrame) -> DataFrame:
     Updates are first collapsed per (candle, payload digest), which also
     folds re-sends, then per candle; both steps aggregate map-side first.
     """
-    rows = parsed.filter((F.col("evt") == "kline") & F.col("k_sym").isNotNull()
+    rows = compiled_apart(parsed).filter((F.col("evt") == "kline") & F.col("k_sym").isNotNull()
                          & F.col("k_interval").isNotNull() & ms_to_timestamp(F.col("k_start_ms")).isNotNull())
     state = F.struct(
         F.col("evt_ms").alias("o1"), F.col("k_last_id").alias("o2"),

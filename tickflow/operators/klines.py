@@ -12,8 +12,9 @@ decimals.  Every division by zero gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import json as J
 from ..functions.numbers import r3, safe_div, to_double
@@ -73,7 +74,9 @@ def parse_klines(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
 
     The work is staged so that every sub-expression (the parse, each field's
     value and type, each number literal) is computed once as its own column,
-    which keeps the generated code small.
+    which keeps the generated code small.  A filter on the result stays above the parse: pushed
+    below, it would parse every payload a second time.  The task number stops it, as Spark moves
+    no filter past a value that depends on where it runs.
     """
     raw = F.col(text_col)
     wrapped = df.select(*keep, raw.alias("_raw"), J.parse_wrapped(raw).alias("_w"))
@@ -90,10 +93,20 @@ def parse_klines(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
         *keep, *[f"_e{i}" for i in range(n)], *[f"_t{i}" for i in range(n)],
         *[F.when(J.is_number_type(F.col(f"_t{i}")), J.number_literal(F.col("_raw"), key)).alias(f"_n{i}")
           for i, (_, _, kind, key) in enumerate(WIRE_FIELDS)])
-    return literals.select(
-        *keep,
+    values = literals.select(
+        *keep, F.spark_partition_id().alias("_task"),
         *[J.typed_value(F.col(f"_e{i}"), F.col(f"_t{i}"), F.col(f"_n{i}"), kind).alias(name)
           for i, (name, _, kind, _) in enumerate(WIRE_FIELDS)])
+    return values.where("_task >= 0").select(*keep, *WIRE_COLUMNS)
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged and in place, with what follows compiled apart from what made them.
+
+    Parsing alone nearly fills the code that the JVM allows a stage, so an aggregate on top
+    would not compile.  A coalesce to more partitions than there are moves nothing.
+    """
+    return rows.coalesce(1_000_000)
 
 
 def flat_columns(wire: dict[str, Column]) -> list[Column]:
@@ -183,3 +196,9 @@ def enrich_payloads(df: DataFrame, text_col: str = "text", keep: tuple[str, ...]
                     supply: Column | float = DEFAULT_SUPPLY, event_ts: bool = False) -> DataFrame:
     """Decoded payload text -> the 33-column enriched row (parse + enrich)."""
     return enrich_klines(parse_klines(df, text_col, keep), supply, keep, event_ts)
+
+
+def enriched_schema(spark: SparkSession) -> StructType:
+    """Names and types of the 33 enriched columns."""
+    empty = spark.createDataFrame([], "text string")
+    return enrich_payloads(empty, "text", ()).select(*ENRICHED_COLUMNS).schema

@@ -19,6 +19,7 @@ from ..sinks import archive, documents, topics as topic_sink
 from ..sources import responses as R
 from ..sources import topics
 from ..streaming import enrichment as E
+from ..streaming.landing import once_per_record
 from ..streaming.runner import drain, run_batches
 from . import common
 
@@ -29,29 +30,42 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """A landed table as a file stream: one file, or a folder in which more files may land.
 
     ``name`` may be a pattern such as ``kline_landed_*``, for files that land side by side.
+    A file counts however old its modification time is.
     """
     session.configure(spark)
     path = tables.table_path(tables_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", topics.ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # Spark takes a plain path for a folder; a pattern that matches just this name works for a single file too.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def enrichment_query(source: DataFrame, out: str):
-    """Writer of the consumer job: enriched rows with their JSON to a file sink
-    (the final topic offline; the same frame goes to Kafka with ``servers``)."""
-    rows = E.with_json_value(E.enriched_stream(source))
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("path", os.path.join(out, "final_topic"))
-            .option("checkpointLocation", os.path.join(out, "checkpoint")))
+def enrichment_query(source: DataFrame, out: str, servers: str | None = None):
+    """Writer of the consumer job: every raw message enriched and published to the final topic as keyless JSON.
+
+    The topic is a folder of message envelopes under ``out``, or a Kafka topic with ``servers``.
+    """
+    def publish(records: DataFrame, batch_id: int) -> None:
+        rows = E.enriched_records(records)
+        value = topic_sink.json_encode(rows, klines.ENRICHED_COLUMNS)
+        messages = topic_sink.envelope(rows, FINAL_TOPIC, value, headers=topic_sink.position_headers())
+        if servers:
+            topic_sink.write_topic(messages, servers=servers)
+        else:
+            topic_sink.write_batch_once(messages, os.path.join(out, "final_topic"), batch_id)
+
+    return once_per_record(source.filter(F.col("topic") == topics.RAW_TOPIC), out, publish)
 
 
 def _read_enriched(spark: SparkSession, out: str, with_value: bool) -> DataFrame:
-    back = spark.read.parquet(os.path.join(out, "final_topic"))
-    cols = ["partition", "offset", *klines.ENRICHED_COLUMNS] + (["value"] if with_value else [])
-    return back.select(*cols)
+    """The published messages as rows again."""
+    published = spark.read.parquet(os.path.join(out, "final_topic"))
+    value = F.col("value").cast("string")
+    back = published.select(topic_sink.header_value("src_partition").cast("int").alias("partition"),
+                            topic_sink.header_value("src_offset").cast("long").alias("offset"),
+                            F.from_json(value, klines.enriched_schema(spark)).alias("_row"), value.alias("value"))
+    return back.select("partition", "offset", "_row.*", *(["value"] if with_value else []))
 
 
 def kline_stream_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

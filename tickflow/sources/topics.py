@@ -18,6 +18,7 @@ from ..functions.json import utf8_text, utf8_valid
 RAW_TOPIC = "kline_raw"
 HEARTBEAT_TOPIC = "feed_heartbeat"
 RECORD_ID = ["topic", "partition", "offset"]
+ANY_AGE = "36500d"  # a file stream skips files that are older than this against the newest one
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -50,7 +51,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
               .load())
         return df.select(*ENVELOPE_SCHEMA.fieldNames())
     if streaming:
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
