@@ -121,8 +121,11 @@ def test_case_sensitive_keys_and_literal_numbers(spark):
     assert r["k_volume"] is None and r["k_closed"] is None and r["k_quote_volume"] is None
 
 
-def test_enrich_plan_has_no_python_and_no_exchange_beyond_dedup(spark, sf0001):
+def test_enrich_plan_has_no_python_and_never_sorts_payloads(spark, sf0001):
     df = candles.kline_enrich(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") <= 1
+    # Copies are found in a scan of ids alone; payloads are read once, and at most dealt over the cores.
+    reads = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sorted("value:binary" in line.split("ReadSchema")[1] for line in reads) == [False, True]
+    assert not any("value#" in line for line in plan.splitlines() if "Sort" in line or "Aggregate" in line or "Window" in line)

@@ -3,8 +3,8 @@
 A topic record has the envelope ``(key, value, topic, partition, offset,
 timestamp)`` of a streaming topic source.  Landed copies of the same record
 share ``(topic, partition, offset)``; :func:`distinct_records` keeps one.
-The de-duplication hashes on the record id, which is nearly unique, so a hot
-symbol or topic cannot skew it, and only the columns a job needs are shuffled.
+Only ids are shuffled for it, in blocks of offsets, so neither a hot symbol nor a large
+partition can skew it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json import utf8_text, utf8_valid
+from ..operators import offsets
 
 RAW_TOPIC = "kline_raw"
 HEARTBEAT_TOPIC = "feed_heartbeat"
@@ -58,33 +59,28 @@ def read_topic(spark: SparkSession, path: str | None = None, *, streaming: bool
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan has fewer partitions
-    than cores (a few large files), so per-row parsing runs in parallel.
-
-    The spreading shuffle is the de-duplication aggregate on the record id: a
-    plain repartition would let the optimizer push filters on parsed columns
-    below it, back into the few scan tasks.  A scan with enough splits is
-    returned unchanged (no shuffle)."""
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows over the cluster's cores if ``scan`` (by default ``df`` itself) has fewer partitions, as a few
+    large files do, so per-row parsing runs in parallel.  A scan with enough splits is not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return distinct_records(df, keys)
-    return df
+    few = (df if scan is None else scan).rdd.getNumPartitions() < cores
+    return df.repartition(cores, "partition", "offset") if few else df
 
 
-def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record id; landed copies of a record are identical."""
-    return df.dropDuplicates(keys or RECORD_ID)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record id of a table read from Parquet files; landed copies of a record are identical.
+
+    Copies are found by id alone and dropped by their place in the files, so payloads are not sorted for it.
+    """
+    return spread(offsets.new_records(offsets.with_position(df)), df)
 
 
-def topic_records(df: DataFrame, topic: str, columns: list[str] | None = None,
-                  dedup: bool = True) -> DataFrame:
-    """Records of one topic, narrowed to ``columns`` before de-duplication."""
-    out = df.filter(F.col("topic") == topic)
-    if columns:
-        out = out.select(*dict.fromkeys(["partition", "offset", *columns]))
-    keys = ["partition", "offset"]
-    return distinct_records(out, keys) if dedup else spread(out, keys)
+def topic_records(df: DataFrame, topic: str, columns: list[str], dedup: bool = True) -> DataFrame:
+    """``partition``, ``offset`` and ``columns`` of one topic's records, landed copies dropped unless ``dedup`` is off."""
+    names = list(dict.fromkeys(["partition", "offset", *columns]))
+    out = df.filter(F.col("topic") == topic).select("topic", *names)
+    return (distinct_records(out) if dedup else spread(out)).select(*names)
 
 
 def decode(df: DataFrame, value_col: str = "value", text_col: str = "text") -> DataFrame:
