@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session, tables
-from ..operators import logs as L
+from ..operators import incidents, logs as L
 from ..sources import logs as S
 
 
@@ -39,3 +39,14 @@ def container_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects.write.mode("append").parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(table).select(
         "host", "container_id", "stream", "time", "log", "os", "cloud_region", "provider", "event_date")
+
+
+def log_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that follow one another closely as incidents per container, with host metadata.
+
+    Lines that the runtime split are joined first, and the whole messages are kept as a table.
+    """
+    records, _ = S.split_log_lines(_lines(spark, tables_dir), ("path", "line"))
+    messages = session.land(incidents.joined_messages(session.land(records, "log-records")), "log-messages")
+    hosts = tables.load(spark, tables_dir, tables.LOG_HOSTS)
+    return L.with_host_metadata(incidents.error_incidents(messages), hosts)

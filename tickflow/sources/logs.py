@@ -39,15 +39,15 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return lines.select("host", "path", "line", v.alias("_v"))
 
 
-def split_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed records, unreadable lines) of a log-line table."""
+def split_log_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(parsed records, unreadable lines) of a log-line table; ``keep`` names columns that records carry along."""
     parsed = _parsed(lines).withColumn("_ok", J.is_object(F.col("_v")))
     v = F.col("_v")
     records = parsed.filter("_ok").select(
         "host", container_id(F.col("path")).alias("container_id"),
         J.get_raw_text(v, "$.stream").alias("stream"),
         rfc3339_utc(F.try_variant_get(v, "$.time", "string")).alias("time"),
-        F.when(J.vtype(v, "$.log") == "STRING", F.try_variant_get(v, "$.log", "string")).alias("log"),
+        F.when(J.vtype(v, "$.log") == "STRING", F.try_variant_get(v, "$.log", "string")).alias("log"), *keep,
     )
     rejects = parsed.filter(~F.col("_ok")).select("host", "path", "line")
     return records, rejects
