@@ -96,14 +96,18 @@ def get_bool(v: Column, path: str) -> Column:
     return F.when(vtype(v, path) == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
 
 
+def number_pattern(key: str) -> str:
+    """Pattern of the number under ``"key":`` in raw JSON text; its group 1 is the literal."""
+    return '"' + key + r'"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
+
+
 def number_literal(raw: Column, key: str) -> Column:
     """Literal text of the JSON number under ``"key":`` in raw JSON text.
 
     In valid JSON, ``"key"`` followed by a colon can only be an object key,
     so the match is exact for payloads where the key occurs once.
     """
-    pattern = '"' + key + r'"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
-    return F.regexp_extract(raw, pattern, 1)
+    return F.regexp_extract(raw, number_pattern(key), 1)
 
 
 def get_text(v: Column, path: str, raw: Column | None = None, key: str | None = None) -> Column:

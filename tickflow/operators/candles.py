@@ -89,11 +89,11 @@ def daily_risk(candles: DataFrame) -> DataFrame:
 
 
 def interval_seconds(label: F.Column) -> F.Column:
-    """Width in seconds of a label ``<integer><s|m|h|d>``; NULL for other labels."""
+    """Width in seconds of a label ``<integer><s|m|h|d>``; NULL for other labels and widths beyond a long."""
     parts = F.regexp_extract(label, r"^([0-9]+)([smhd])$", 1)
     unit = F.regexp_extract(label, r"^([0-9]+)([smhd])$", 2)
     per_unit = F.coalesce(*[F.when(unit == u, F.lit(s)) for u, s in UNIT_SECONDS.items()])
-    return F.when(parts != "", parts.try_cast("long") * per_unit)
+    return F.when(parts != "", F.try_multiply(parts.try_cast("long"), per_unit))
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:

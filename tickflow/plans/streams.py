@@ -165,7 +165,7 @@ def fan_out(path: str, show: bool = True):
         try:
             ids = batch.select("topic", "partition", "offset")
             if show:
-                archive.show_batch(batch.select("topic", "partition", "offset", "timestamp"), batch_id)
+                archive.print_rows(ids, batch_id)
             ids.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
                 .parquet(f"{path}/console_log/batch_id={batch_id}")
             archive.write_csv_batch(

@@ -51,6 +51,12 @@ def read_csv_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(f"{path}/batch_*.csv")
 
 
+def print_rows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch, one partition at a time so that the driver never holds them all."""
+    for row in batch.toLocalIterator():
+        print(batch_id, *row)
+
+
 def show_batch(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
     """Print a micro-batch to the console for inspection."""
     print(f"-------------------------------------------\nBatch: {batch_id}\n"

@@ -101,15 +101,29 @@ def spot_prices(responses: DataFrame) -> DataFrame:
     return parsed.select("poll_ts", F.col("request_key").alias("pair"), "status_code", price.alias("price"))
 
 
+def with_literals(items: Column, raw: Column, keys: list[str]) -> Column:
+    """Array elements ``e`` with the literal text of the numbers under ``keys``; NULL where the value is no number.
+
+    The n-th number under a key belongs to the n-th element that has a number there.
+    """
+    def literal(key: str, i: Column) -> Column:
+        is_number = lambda e: J.is_number_type(J.vtype(e, f"$.{key}"))
+        place = F.size(F.filter(F.slice(items, 1, i + 1), lambda e: F.coalesce(is_number(e), F.lit(False))))
+        found = F.regexp_extract_all(raw, F.lit(J.number_pattern(key)), F.lit(1))
+        return F.when(is_number(F.element_at(items, i + 1)), F.try_element_at(found, place)).alias(key)
+
+    return F.transform(items, lambda e, i: F.struct(e.alias("e"), *[literal(key, i) for key in keys]))
+
+
 def funding_rates(responses: DataFrame) -> DataFrame:
     """One row per funding-history element: pair, position, time, rate and mark price text."""
     parsed = _parsed(responses_of(responses, FUNDING), "poll_ts", "request_key")
-    e = F.col("e")
-    return parsed.select("poll_ts", "request_key", F.posexplode(_elements(F.col("_v"))).alias("pos", "e")).select(
+    items = with_literals(_elements(F.col("_v")), F.col("_raw"), ["fundingRate", "markPrice"])
+    text = lambda key: F.coalesce(f"item.{key}", J.get_text(F.col("item.e"), f"$.{key}"))
+    return parsed.select("poll_ts", "request_key", F.posexplode(items).alias("pos", "item")).select(
         "poll_ts", F.col("request_key").alias("pair"), F.col("pos").cast("int").alias("pos"),
-        J.get_long(e, "$.fundingTime").alias("funding_time"),
-        J.get_text(e, "$.fundingRate").alias("funding_rate"),
-        J.get_text(e, "$.markPrice").alias("mark_price"),
+        J.get_long(F.col("item.e"), "$.fundingTime").alias("funding_time"),
+        text("fundingRate").alias("funding_rate"), text("markPrice").alias("mark_price"),
     )
 
 
