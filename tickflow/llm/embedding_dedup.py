@@ -179,9 +179,10 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     Returns ``vec_id, n_links, component_id, kept`` for every row.  Null, empty and zero
     vectors and those with null or non-finite components link with nothing, and so do
     vectors of different sizes with each other.  Copies count as links of each other.
-    Other columns are dropped, and an empty table gives an empty result.
+    A row repeated with the same id is one vector.  Other columns are dropped, and an
+    empty table gives an empty result.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").distinct()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(finite & F.exists("embedding", lambda x: x != 0))
     distinct = land(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "vectors")
@@ -191,10 +192,10 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     named = (distinct.join(counts, "id", "left").join(components, "id", "left")
              .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    linked = usable.join(named, "embedding").select("vec_id", "n_links", "component_id")
-    return rows.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(named, "embedding", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"))
 
 
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:

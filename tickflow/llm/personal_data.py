@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 EMAIL_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 NUMBERS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # A match can only start where its digits do; trying every digit of a long run would take its square.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -49,8 +51,8 @@ def luhn(digits: str) -> bool:
 def plausible(kind: str, found: str) -> bool:
     """The rule that a written-out span of each kind must meet."""
     if kind == "ip":
-        parts = re.findall("[0-9]+", found)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") or "0" for p in re.findall("[0-9]+", found)]
+        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
     digits = re.sub("[^0-9]", "", found)
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
@@ -195,9 +197,20 @@ def tagged_spans(texts: list[str], tagger: Tagger, batch: int = 1024) -> list[li
 
 def apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     """Those of ``spans``, in their order, that overlap neither ``taken`` nor an earlier one."""
+    # Occupied stretches, sorted and disjoint, so that only the neighbours of a span need a look.
+    starts, ends = [], []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     kept = []
     for span in spans:
-        if all(span[2] <= other[1] or other[2] <= span[1] for other in (*taken, *kept)):
+        at = bisect_left(starts, span[2])
+        if not at or ends[at - 1] <= span[1]:
+            starts.insert(at, span[1])
+            ends.insert(at, span[2])
             kept.append(span)
     return kept
 

@@ -12,6 +12,7 @@ import base64
 import hashlib
 import struct
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -26,7 +27,8 @@ from ..session import land, run_dir
 from ..tables import load
 
 DICTIONARY_MAGIC = 0x184D2A5D
-ARCHIVE_BYTES = 64 << 20  # of payload, after which a task starts the next archive
+# Payload and records after which a task starts the next archive.
+ARCHIVE_BYTES, ARCHIVE_RECORDS = 64 << 20, 200_000
 DICTIONARY_BYTES, SAMPLE_BYTES = 64 << 10, 4 << 20  # the dictionary is trained on an archive's first records
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -146,25 +148,27 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     def records(batches, written):
         for batch in batches:
             for row in batch.to_pylist():
-                written.append(len(row["payload"]))
+                written["records"] += 1
+                written["bytes"] += len(row["payload"])
                 original = row["original"] if row["original"] != row["page_id"] else None
                 yield build_record(row["page_id"], row["url"], row["payload"], original, date)
 
     def until_full(source, first, written):
         yield first
-        while sum(written) < ARCHIVE_BYTES and (record := next(source, None)) is not None:
+        while (written["bytes"] < ARCHIVE_BYTES and written["records"] < ARCHIVE_RECORDS
+               and (record := next(source, None)) is not None):
             yield record
 
     def write(batches):
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
-        written: list[int] = []
+        written: Counter = Counter()
         source = records(batches, written)
         while (first := next(source, None)) is not None:
             path = f"{base}/{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(path, compression=None) as stream:
                 write_archive(stream, until_full(source, first, written))
-            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(written)], pa.int64())], ["path", "records"])
+            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([written["records"]], pa.int64())], ["path", "records"])
             written.clear()
 
     small = F.length("payload") < min_revisit_bytes
@@ -200,7 +204,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     id are all responses.  An empty table gives no archives and an empty result.
     """
     archives = land(write_archives(pages, folder, min_revisit_bytes), "archive-list")
-    return read_archives(archives.repartition("path"), folder)
+    # A fixed number of partitions: a list of paths is so small that it would be put into one task otherwise.
+    return read_archives(archives.repartition(max(1, archives.count()), "path"), folder)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
