@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import utf8_text
-from ..operators import candles, klines
+from ..operators import candles, indicators, klines
 from . import common
 
 
@@ -48,3 +48,8 @@ def daily_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and interval: candle slots with no update between first and last."""
     return candles.candle_gaps(closed_candles(spark, tables_dir))
+
+
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages, relative strength and Bollinger bands for every candle."""
+    return indicators.technical_indicators(closed_candles(spark, tables_dir))

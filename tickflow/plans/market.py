@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session, tables
-from ..operators import market, watchlist
+from ..operators import market, turnover, watchlist
 from ..sources import responses as R
 from . import common
 from .candles import symbol_daily_ohlc
@@ -176,3 +176,14 @@ def funding_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-duplicated funding-rate history per pair, merged into a history table."""
     state = os.path.join(session.run_dir(spark, "funding_rate_history"), "state")
     return market.merge_funding_history(spark, state, funding_scan(spark, tables_dir))
+
+
+def market_turnover_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market's coins ranked by turnover in every poll, whatever currency their pairs are quoted in."""
+    resp = _responses(spark, tables_dir)
+    return turnover.coin_turnover(R.tickers(resp), R.products(resp))
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pairs move together: the correlation of the daily returns of every two."""
+    return turnover.return_correlations(session.land(turnover.daily_returns(ticker_scan(spark, tables_dir)), "daily-returns"))
