@@ -244,7 +244,8 @@ def test_words_outside_the_vocabulary_score_by_their_counts(spark):
     table = spark.createDataFrame([(1, "the " * 50 + "often " * 30 + "never " * 3)], "doc_id long, text string")
     vocabulary = masked_lm.learn_vocabulary(table, 1)
     texts = spark.createDataFrame([(1, "often"), (2, "never"), (3, "other")], "doc_id long, text string")
-    rows = by_id(masked_lm.score_documents(texts, vocabulary, masked_lm.WindowNetwork(vocabulary.start)))
+    rows = by_id(masked_lm.score_documents(
+        masked_lm.encode_documents(texts, vocabulary), vocabulary, masked_lm.WindowNetwork(vocabulary)))
     often, never, other = (rows[i]["log_likelihood"] for i in (1, 2, 3))
     assert often - never == pytest.approx(np.log(10)) and other < never
 
@@ -252,10 +253,34 @@ def test_words_outside_the_vocabulary_score_by_their_counts(spark):
 def test_scores_prefer_the_corpus_own_order(spark, sf001, docs, empty):
     table = spark.read.parquet(f"{sf001}/documents.parquet").where("lang = 'en'")
     vocabulary = masked_lm.learn_vocabulary(table)
-    network = masked_lm.learn_network(table, vocabulary)
-    start = masked_lm.WindowNetwork(vocabulary.start)
-    total = lambda net: masked_lm.score_documents(table, vocabulary, net).groupBy().sum("log_likelihood").first()[0]
+    encoded = masked_lm.encode_documents(table, vocabulary)
+    network = masked_lm.learn_network(encoded, vocabulary)
+    start = masked_lm.WindowNetwork(vocabulary)
+    total = lambda net: masked_lm.score_documents(encoded, vocabulary, net).groupBy().sum("log_likelihood").first()[0]
     assert total(network) > total(start)
-    odd = by_id(masked_lm.score_documents(docs, vocabulary, network))
+    odd = by_id(masked_lm.score_documents(masked_lm.encode_documents(docs, vocabulary), vocabulary, network))
     assert tuple(odd[1]) == (1, 0, 0.0, None) and odd[3]["log_likelihood"] < 0
-    assert masked_lm.score_documents(empty, masked_lm.learn_vocabulary(empty), start).count() == 0
+    nothing = masked_lm.learn_vocabulary(empty)
+    none = masked_lm.encode_documents(empty, nothing)
+    assert masked_lm.score_documents(none, nothing, masked_lm.learn_network(none, nothing)).count() == 0
+
+
+def test_every_word_is_predicted_from_both_sides(spark):
+    """Words of one class and equal frequency differ by their neighbours, and all chances add up to 1."""
+    rng = random.Random(5)
+    pairs = [(f"left{c}", f"mid{c}", f"right{c}") for c in "abcdefgh"]
+    lines = [" ".join(" ".join(p) for p in rng.sample(pairs, 8)) for _ in range(6000)]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").coalesce(1)
+    vocabulary = masked_lm.learn_vocabulary(table, 20)
+    network = masked_lm.learn_network(masked_lm.encode_documents(table, vocabulary), vocabulary)
+    for part in ([2, 3, None, 4, 5], [vocabulary.edge, 2, None, vocabulary.unknown, 1]):
+        chances = [np.exp(network.predict(np.array([w if w is not None else code for w in part], masked_lm.CODE))[0])
+                   for code in range(vocabulary.size)]
+        spelled = network.predict(np.array([w if w is not None else vocabulary.unknown for w in part], masked_lm.CODE))[0]
+        assert sum(chances) + np.exp(spelled) == pytest.approx(1, abs=1e-4)
+    texts = spark.createDataFrame(
+        [(1, "lefta mida righta leftb midb rightb"), (2, "lefta midb righta leftb mida rightb")], "doc_id long, text string")
+    vocabulary = masked_lm.learn_vocabulary(table)
+    network = masked_lm.learn_network(masked_lm.encode_documents(table, vocabulary), vocabulary)
+    rows = by_id(masked_lm.score_documents(masked_lm.encode_documents(texts, vocabulary), vocabulary, network))
+    assert rows[1]["log_likelihood"] > rows[2]["log_likelihood"] + 1
