@@ -33,6 +33,8 @@ SIDES = (0, 1, 3, 4)  # places of the context in a window of five tokens
 REACH = 2
 WIDTH = 16  # of all vectors: hidden units, a constant 1 for the bias and a 0
 BLOCK = 16_384
+CACHED = 512  # rows of chances that fit the processor's cache
+TEXTS = 512  # read at once, to bound a task's memory unless one text is longer
 LIMIT = np.array([2.0] * (WIDTH - 2) + [20.0, 1.0], "f4")  # of output weights and biases; keeps exp within range
 PART = 4096  # vectors moved together when networks are averaged
 LETTER_COST = math.log(40)  # of spelling an unknown word, per character and for its end
@@ -144,7 +146,7 @@ class WindowNetwork:
         self.vectors[:] = state["vectors"]
 
     def line_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of all texts in one line with two edges around each, and the places where texts start, and the end."""
+        """Codes of all texts in one line with two edges around each; the places where texts start, and the line's end."""
         sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) // CODE.itemsize
         starts = np.concatenate(([0], np.cumsum(sizes))) + REACH * np.arange(1, sizes.size + 2)
         line = np.full(starts[-1], self.vocabulary.edge, CODE)
@@ -156,15 +158,17 @@ class WindowNetwork:
     def choose(hidden: np.ndarray, targets: np.ndarray, there: np.ndarray, learn: bool):
         """Log-probability of the targets ``there``; to learn, also the mean target vector of each row and
         the sum of the hidden rows that each target expects."""
-        chances = hidden @ targets.T
-        np.exp(chances, out=chances)
-        found = chances[np.arange(there.size), there]
-        if not learn:
-            return np.log(found / chances.sum(axis=1)), None, None
-        mean = chances @ targets
-        total = mean[:, -1:].copy()  # the last column of all targets is 1
-        mean /= total
-        return np.log(found / total[:, 0]), mean, chances.T @ (hidden / total)
+        found, mean, expected = np.empty(there.size, "f4"), np.empty_like(hidden), np.zeros_like(targets)
+        for first in range(0, there.size, CACHED):
+            some = slice(first, first + CACHED)
+            chances = hidden[some] @ targets.T
+            np.exp(chances, out=chances)
+            total = chances @ targets[:, -1]  # the last column of all targets is 1
+            found[some] = chances[np.arange(total.size), there[some]] / total
+            if learn:
+                mean[some] = chances @ targets / total[:, None]
+                expected += chances.T @ (hidden[some] / total[:, None])
+        return np.log(found), mean, expected
 
     def predict(self, part: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probabilities of all tokens of ``part`` but the two at either end, 0 for edges.
@@ -232,6 +236,10 @@ class WindowNetwork:
         return np.concatenate(logs + [np.zeros(REACH)])
 
 
+def few_texts(batches):
+    return (batch.slice(first, TEXTS) for batch in batches for first in range(0, batch.num_rows, TEXTS))
+
+
 def sum_parts(batches):
     """Sums of ``weights`` and ``values`` per ``part``, each a packed array."""
     sums = {}
@@ -251,7 +259,7 @@ def learn_network(encoded: DataFrame, vocabulary: Vocabulary, rate: float = 4.0)
 
     def fit(batches):
         seen = np.zeros(vocabulary.size + 2)
-        for batch in batches:
+        for batch in few_texts(batches):
             line, _ = network.line_up(batch.column("codes"))
             network.read(line, rate)
             seen += np.bincount(line, minlength=seen.size)
@@ -282,7 +290,7 @@ def score_documents(encoded: DataFrame, vocabulary: Vocabulary, network: WindowN
     """
 
     def score(batches):
-        for batch in batches:
+        for batch in few_texts(batches):
             line, starts = network.line_up(batch.column("codes"))
             total = np.concatenate(([0], np.cumsum(network.read(line))))
             yield pa.RecordBatch.from_arrays(
