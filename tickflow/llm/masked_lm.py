@@ -245,11 +245,11 @@ def sum_parts(batches):
     sums = {}
     for batch in batches:
         for row in batch.to_pylist():
-            new = np.frombuffer(row["weights"]), np.frombuffer(row["values"])
+            new = np.frombuffer(row["weights"]), np.frombuffer(row["values"], "f4").astype(float)
             old = sums.get(row["part"], (0, 0))
             sums[row["part"]] = old[0] + new[0], old[1] + new[1]
     yield pa.RecordBatch.from_pylist(
-        [{"part": part, "weights": w.tobytes(), "values": v.tobytes()} for part, (w, v) in sums.items()],
+        [{"part": part, "weights": w.tobytes(), "values": v.astype("f4").tobytes()} for part, (w, v) in sums.items()],
         pa.schema([("part", pa.int32()), ("weights", pa.binary()), ("values", pa.binary())]))
 
 
@@ -266,7 +266,7 @@ def learn_network(encoded: DataFrame, vocabulary: Vocabulary, rate: float = 4.0)
         tokens = seen[:-1].sum()
         weights = np.concatenate((seen, seen[:vocabulary.size], np.full(vocabulary.n_classes + 1 + len(SIDES), tokens)))
         sums = [{"part": i, "weights": weights[a:a + PART].tobytes(),
-                 "values": (network.vectors[a:a + PART] * weights[a:a + PART, None]).tobytes()}
+                 "values": (network.vectors[a:a + PART] * weights[a:a + PART, None]).astype("f4").tobytes()}
                 for i, a in enumerate(range(0, weights.size, PART))] if tokens else []
         yield pa.RecordBatch.from_pylist(
             sums, pa.schema([("part", pa.int32()), ("weights", pa.binary()), ("values", pa.binary())]))
@@ -276,7 +276,7 @@ def learn_network(encoded: DataFrame, vocabulary: Vocabulary, rate: float = 4.0)
     for row in fitted.collect():  # one row per part of the network, whatever the number of documents
         weights = np.frombuffer(row["weights"])
         met = np.flatnonzero(weights)
-        values = np.frombuffer(row["values"]).reshape(-1, WIDTH)
+        values = np.frombuffer(row["values"], "f4").reshape(-1, WIDTH)
         network.vectors[row["part"] * PART + met] = values[met] / weights[met, None]
     return network
 
