@@ -2,11 +2,12 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
+from tickflow.operators import turnover
 from tickflow.plans import candles, market
 
 import bruteforce as bf
@@ -67,6 +68,15 @@ def test_correlation_of_daily_returns(spark, sf001):
     assert all(n == want[k][0] and bf.same(c, want[k][1], 1e-6) for k, (n, c) in found.items())
 
 
+def test_equal_returns_have_no_correlation(spark):
+    days = [date(2024, 5, d) for d in range(1, 5)]
+    changes = {"flat": [0.0] * 4, "up": [0.1, 0.2, 0.3, 0.4], "down": [0.4, 0.3, 0.2, 0.1], "Short": [0.1, 0.2]}
+    rows = [(name, day, change) for name, some in changes.items() for day, change in zip(days, some)]
+    found = turnover.return_correlations(spark.createDataFrame(rows, "symbol string, day date, change double")).collect()
+    assert {(r["symbol_a"], r["symbol_b"]): (r["days"], r["correlation"] and round(r["correlation"], 9)) for r in found} == {
+        ("down", "flat"): (4, None), ("flat", "up"): (4, None), ("down", "up"): (4, -1.0)}
+
+
 def test_indicators_of_every_candle(spark, sf001):
     series = defaultdict(list)
     for r in candles.closed_candles(spark, sf001).orderBy("start_time").collect():

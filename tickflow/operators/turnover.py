@@ -53,8 +53,10 @@ def return_correlations(returns: DataFrame, min_days: int = MIN_COMMON_DAYS) ->
     are as many pairs as the result has rows: the market's symbols squared, whatever the number of polls.
     """
     one, other = (returns.select("day", F.col("symbol").alias(f"symbol_{s}"), F.col("change").alias(s)) for s in "ab")
+    # Spark's own corr fails where the returns of a symbol do not differ at all.
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     both = one.join(other, "day").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
-        F.count("*").alias("days"), F.corr("a", "b").alias("_r"), *[f(c).alias(f"_{n}_{c}") for c in "ab" for n, f in (("low", F.min), ("high", F.max))])
+        F.count("*").alias("days"), r.alias("_r"), *[f(c).alias(f"_{n}_{c}") for c in "ab" for n, f in (("low", F.min), ("high", F.max))])
     # Equal returns may differ in their last digits.
     varies = [F.col(f"_high_{c}") - F.col(f"_low_{c}") > 1e-12 for c in "ab"]
     return both.where(F.col("days") >= min_days).select(
