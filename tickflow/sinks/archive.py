@@ -9,6 +9,8 @@ follows RFC 4180 (quotes doubled, newlines kept inside quotes).
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,13 @@ def read_csv_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def print_rows(batch: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch, one partition at a time so that the driver never holds them all."""
-    for row in batch.toLocalIterator():
-        print(batch_id, *row)
+    """Print every row of a micro-batch to the console of the process that holds it, so that no rows are sent to the driver."""
+    def show(rows) -> None:
+        for row in rows:
+            print(batch_id, *row)
+        sys.stdout.flush()
+
+    batch.foreachPartition(show)
 
 
 def show_batch(batch: DataFrame, batch_id: int, rows: int = 20) -> None:
