@@ -1,7 +1,11 @@
 """Streams drained to their sinks equal the batch results, with no repeated rows."""
 
+import os
+
+from tickflow import session
 from tickflow.operators import klines
 from tickflow.plans import candles, streams
+from tickflow.streaming.runner import drain
 
 
 def test_restarted_stream_equals_batch(spark, sf0001):
@@ -31,3 +35,12 @@ def test_csv_archive_round_trips_values(spark, sf0001):
 def test_console_reports_every_row(spark, odd):
     batches = streams.console_sink(spark, odd).collect()
     assert sum(r["rows"] for r in batches) == spark.read.parquet(f"{odd}/kline_messages.parquet").count()
+
+
+def test_split_landings_need_no_more_micro_batches(spark, sf0001, tmp_path):
+    for i in range(1, 5):
+        name = f"kline_landed_{i}.parquet"
+        spark.read.parquet(f"{sf0001}/{name}").repartition(5).write.parquet(str(tmp_path / name))
+    out = session.run_dir(spark, "split-landings")
+    drain(streams.enrichment_query(streams.stream_landings(spark, str(tmp_path)), out))
+    assert len([f for f in os.listdir(f"{out}/final_topic") if f.startswith("batch_id=")]) == 4
