@@ -44,3 +44,10 @@ def test_split_landings_need_no_more_micro_batches(spark, sf0001, tmp_path):
     out = session.run_dir(spark, "split-landings")
     drain(streams.enrichment_query(streams.stream_landings(spark, str(tmp_path)), out))
     assert len([f for f in os.listdir(f"{out}/final_topic") if f.startswith("batch_id=")]) == 4
+
+
+def test_document_sink_keeps_no_state_per_record(spark, sf0001, monkeypatch):
+    folders, run_dir = [], session.run_dir
+    monkeypatch.setattr(session, "run_dir", lambda *a: folders.append(run_dir(*a)) or folders[-1])
+    assert streams.document_sink(spark, sf0001).schema["event_date"].dataType.simpleString() == "date"
+    assert os.path.isdir(f"{folders[0]}/checkpoint/offsets") and not os.path.exists(f"{folders[0]}/checkpoint/state")
