@@ -129,3 +129,12 @@ def test_enrich_plan_has_no_python_and_never_sorts_payloads(spark, sf0001):
     reads = [line for line in plan.splitlines() if "FileScan" in line]
     assert sorted("value:binary" in line.split("ReadSchema")[1] for line in reads) == [False, True]
     assert not any("value#" in line for line in plan.splitlines() if "Sort" in line or "Aggregate" in line or "Window" in line)
+
+
+def test_values_count_by_their_type_not_their_look(spark):
+    # Payloads made up for this test.
+    texts = ['{"e":"true","s":true,"k":{"x":"true","o":43000.00000000,"c":"[1]","h":[1],"l": "5","f":8.0,"L":"12"}}',
+             '{"e":"kline","k":{"x":true,"o":"1"},"k":5}', '{"e":"kline","k":{"x":true']
+    rows = klines.parse_klines(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), "text", ("n",)).collect()
+    found = {r["n"]: {k: v for k, v in r.asDict().items() if k != "n" and v is not None} for r in rows}
+    assert found == {0: {"evt": "true", "k_open": "43000.00000000", "k_close": "[1]", "k_low": "5", "k_last_id": 12}, 1: {"evt": "kline"}, 2: {}}
