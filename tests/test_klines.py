@@ -138,3 +138,18 @@ def test_values_count_by_their_type_not_their_look(spark):
     rows = klines.parse_klines(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), "text", ("n",)).collect()
     found = {r["n"]: {k: v for k, v in r.asDict().items() if k != "n" and v is not None} for r in rows}
     assert found == {0: {"evt": "true", "k_open": "43000.00000000", "k_close": "[1]", "k_low": "5", "k_last_id": 12}, 1: {"evt": "kline"}, 2: {}}
+
+
+def test_amounts_read_as_numbers_equal_those_looked_up_by_type(spark):
+    # Spellings made up for the test: text, numbers, numbers too large for a double, and values that are no numbers.
+    spelled = ['"1.50"', "1.50", "1e400", "-1e400", "123456789012345678901234567890", "1e-05", "true", "null", "[1]", '{"a":1}', '""', '"x"']
+    rows = spark.createDataFrame([(i, '{"e":"kline","k":{"o":%s}}' % v) for i, v in enumerate(spelled)], "offset long, text string")
+    found = [[r[0] for r in klines.parse_klines(rows, "text", ("offset",), exact_amounts=exact).orderBy("offset")
+              .select(F.col("k_open").try_cast("double")).collect()] for exact in (True, False)]
+    assert found[0] == found[1] == [1.5, 1.5, float("inf"), float("-inf"), 123456789012345678901234567890.0, 1e-05, *[None] * 6]
+
+
+def test_wide_projections_are_left_to_code_that_the_jvm_compiles(spark, sf0001):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    candles.kline_enrich(spark, sf0001)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
